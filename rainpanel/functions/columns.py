@@ -106,9 +106,14 @@ def city_from_file_name(file_name: Column | str) -> Column:
     return F.regexp_extract(_col(file_name), r"^wx_(.*)\.json$", 1)
 
 
+def normal_name(name: Column | str) -> Column:
+    """A place name without surrounding white space, lower-cased."""
+    return F.lower(F.regexp_replace(_col(name), r"^\s+|\s+$", ""))
+
+
 def file_name_for_city(city: Column | str) -> Column:
     """Landing file name of a city: ``wx_`` + trimmed, lower-cased name + ``.json``."""
-    return F.concat(F.lit("wx_"), F.lower(F.trim(_col(city))), F.lit(".json"))
+    return F.concat(F.lit("wx_"), normal_name(city), F.lit(".json"))
 
 
 def utc_day(ts: Column | str) -> Column:
