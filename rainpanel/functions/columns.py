@@ -97,7 +97,7 @@ def is_iso_date(s: Column | str) -> Column:
     return (
         s.isNotNull()
         & s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-        & F.try_to_date(s, F.lit("yyyy-MM-dd")).isNotNull()
+        & F.try_to_date(s, "yyyy-MM-dd").isNotNull()
     )
 
 
