@@ -62,5 +62,9 @@ def enrich(readings: DataFrame, index: DataFrame) -> DataFrame:
     older version is never used instead) -> zero-fill rain -> season keys ->
     index join.  Column order is ``ENRICHED_COLUMNS``.
     """
-    days = add_season_keys(clean_days(latest_versions(readings)))
-    return join_index(days, index).select(*ENRICHED_COLUMNS)
+    return enrich_current(latest_versions(readings), index)
+
+
+def enrich_current(days: DataFrame, index: DataFrame) -> DataFrame:
+    """Enriched rows from days that are already one current version per key."""
+    return join_index(add_season_keys(clean_days(days)), index).select(*ENRICHED_COLUMNS)

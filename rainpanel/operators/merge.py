@@ -51,23 +51,32 @@ def read_current(spark: SparkSession, path: str, months: list | None = None) ->
     return df
 
 
-def replace_months(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list | None = None) -> None:
     """Stage ``rows`` then swap them in for the month partitions they cover.
 
     Staging cuts the lineage to the table being replaced, so the overwrite
-    never reads the files it deletes.
+    never reads the files it deletes.  Months listed in ``months`` that hold
+    no rows any more are emptied with a single-partition overwrite.
     """
     staging = f"{shared_dir(spark)}/rainpanel/staging/{uuid.uuid4().hex}"
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = rows.repartitionByRange(n, PARTITION, *DAY_KEY).sortWithinPartitions(PARTITION, *DAY_KEY)
+    order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
+    laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    if months:
+        present = set(touched_months(staged))
+        empty = staged.drop(PARTITION).limit(0)
+        for month in months:
+            if month not in present and _exists(spark, f"{path}/{PARTITION}={month.isoformat()}"):
+                empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={month.isoformat()}")
     _remove_own(spark, staging)
 
 
-def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at") -> list:
+def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
+                  key: tuple[str, ...] = DAY_KEY) -> list:
     """Merge ``batch`` into the current table at ``path``; returns the months touched.
 
     New keys are inserted; a stored row is replaced only by a strictly newer
@@ -78,9 +87,9 @@ def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at")
     months = touched_months(batch)
     if not months:
         return months
-    incoming = latest_versions(batch, DAY_KEY, version_col)
+    incoming = latest_versions(batch, key, version_col)
     current = read_current(spark, path, months)
     merged = incoming if current is None else latest_versions(
-        current.select(*incoming.columns).unionByName(incoming), DAY_KEY, version_col)
-    replace_months(spark, merged, path)
+        current.select(*incoming.columns).unionByName(incoming), key, version_col)
+    replace_months(spark, merged, path, months)
     return months
