@@ -91,5 +91,6 @@ def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
     current = read_current(spark, path, months)
     merged = incoming if current is None else latest_versions(
         current.select(*incoming.columns).unionByName(incoming), key, version_col)
-    replace_months(spark, merged, path, months)
+    # Every incoming key survives the merge, so no touched month can end up empty.
+    replace_months(spark, merged, path)
     return months

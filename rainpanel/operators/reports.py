@@ -204,3 +204,22 @@ def approx_precip_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataF
         "location_id", "n_days",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def phase_rain_anomaly(enriched: DataFrame) -> DataFrame:
+    """Per location, calendar month and known phase: mean rain under that phase
+    minus the location's mean rain in that month over all known-phase days, so
+    the seasonal cycle does not masquerade as a phase signal."""
+    known = enriched.where(F.col("phase").isNotNull())
+    cells = known.groupBy("location_id", "obs_month", "phase").agg(
+        F.sum(exact("precip_mm")).alias("_sum"), F.count(F.lit(1)).alias("n_days"))
+    month = Window.partitionBy("location_id", "obs_month")
+    with_month = cells.withColumn("_msum", F.sum("_sum").over(month)).withColumn(
+        "_mn", F.sum("n_days").over(month))
+    phase_mean = F.col("_sum") / F.col("n_days")
+    month_mean = F.col("_msum") / F.col("_mn")
+    return with_month.select(
+        "location_id", "obs_month", "phase", "n_days",
+        round2(phase_mean).alias("avg_precip"),
+        round2(phase_mean - month_mean).alias("anomaly_vs_month"),
+    )

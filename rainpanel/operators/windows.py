@@ -77,3 +77,36 @@ def phase_episodes(enriched: DataFrame) -> DataFrame:
     return starts.select(
         "obs_date", "location_id", "phase", begun.alias("episode_start"),
     ).withColumn("days_in_phase", F.datediff("obs_date", "episode_start"))
+
+
+def phase_episode_summary(enriched: DataFrame) -> DataFrame:
+    """Per location and phase: number of episodes (maximal runs of one known
+    phase), and their mean and longest length in days (first to last day, +1)."""
+    days = phase_episodes(enriched)
+    runs = days.groupBy("location_id", "phase", "episode_start").agg(
+        (F.max("days_in_phase") + 1).alias("_length"))
+    return runs.groupBy("location_id", "phase").agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        round2(F.avg("_length")).alias("avg_days"),
+        F.max("_length").cast("int").alias("max_days"),
+    )
+
+
+def dry_spells(enriched: DataFrame, wet_mm: float = 1.0) -> DataFrame:
+    """Longest run of consecutive calendar days with rain below ``wet_mm`` per
+    location and year, with its first day.  A missing day breaks a run, and a
+    run is counted in the year it starts.
+
+    Gaps and islands: consecutive dry days share ``obs_date - row number``.
+    Repeated rows of one day (a repeated index key) count once.
+    """
+    dry = enriched.where(F.col("precip_mm") < wet_mm).select("location_id", "obs_date").distinct()
+    w = Window.partitionBy("location_id").orderBy("obs_date")
+    islands = dry.withColumn("_island", F.date_sub("obs_date", F.row_number().over(w)))
+    runs = islands.groupBy("location_id", "_island").agg(
+        F.min("obs_date").alias("spell_start"), F.count(F.lit(1)).alias("spell_days"))
+    per_year = runs.withColumn("obs_year", F.year("spell_start"))
+    best = Window.partitionBy("location_id", "obs_year").orderBy(
+        F.desc("spell_days"), F.asc("spell_start"))
+    top = per_year.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+    return top.select("location_id", "obs_year", "spell_start", F.col("spell_days").cast("int"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainpanel.operators import rankings, reports, windows
 from rainpanel.operators.enrich import enrich
+from rainpanel.operators.versions import newest_per_key
 from rainpanel.operators.reports import DateLike, in_period
 from rainpanel.sources.tables import read_table
 
@@ -471,14 +472,9 @@ def latest_status_per_location(spark: SparkSession, tables_dir: str) -> DataFram
 def latest_per_location(enriched: DataFrame) -> DataFrame:
     """Newest row per location (greatest anomaly, nulls last, among repeats of
     that day) and ``days_behind`` the newest date of any location."""
-    newest = F.max(F.struct(
-        F.col("obs_date"), F.col("anomaly").isNotNull(), F.col("anomaly"),
-        F.col("city"), F.col("phase"),
-    )).alias("_n")
-    per = enriched.groupBy("location_id").agg(newest).select(
-        "location_id", F.col("_n.city").alias("city"), F.col("_n.obs_date").alias("last_date"),
-        F.col("_n.phase").alias("phase"), F.col("_n.anomaly").alias("anomaly"),
-    )
+    order = [F.col("obs_date").desc(), F.col("anomaly").desc_nulls_last()]
+    per = newest_per_key(enriched, ["location_id"], order).select(
+        "location_id", "city", F.col("obs_date").alias("last_date"), "phase", "anomaly")
     overall = per.agg(F.max("last_date")).scalar()
     return per.withColumn("days_behind", F.datediff(overall, F.col("last_date")))
 
@@ -490,3 +486,65 @@ FROM enriched
 QUALIFY row_number() OVER (PARTITION BY location_id
                            ORDER BY obs_date DESC, anomaly DESC NULLS LAST) = 1
 """
+
+
+# ---------------------------------------------------------------- further climate reports
+
+def phase_episode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each phase occurs at a location and how long its runs last."""
+    return windows.phase_episode_summary(enriched_days(spark, tables_dir))
+
+
+PHASE_EPISODE_SUMMARY_SQL = PHASE_EPISODES_SQL.replace(
+    """SELECT obs_date, location_id, phase,
+       min(obs_date) OVER (PARTITION BY location_id, run) AS episode_start,
+       CAST(obs_date - min(obs_date) OVER (PARTITION BY location_id, run) AS INTEGER) AS days_in_phase
+FROM runs""",
+    """episodes AS (
+    SELECT location_id, phase, run, max(obs_date) - min(obs_date) + 1 AS length FROM runs GROUP BY ALL
+)
+SELECT location_id, phase, count(*) AS n_episodes,
+       CAST(round(CAST(avg(length) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_days,
+       CAST(max(length) AS INTEGER) AS max_days
+FROM episodes GROUP BY ALL""",
+).replace("FROM known\n)\n", "FROM known\n),\n")
+
+
+def dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest dry spell (rain under 1 mm) per location and year."""
+    return windows.dry_spells(enriched_days(spark, tables_dir))
+
+
+DRY_SPELLS_SQL = ENRICHED_DAYS_SQL + """,
+dry AS (SELECT DISTINCT location_id, obs_date FROM enriched WHERE precip_mm < 1.0),
+islands AS (
+    SELECT location_id, obs_date,
+           obs_date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY obs_date) AS INTEGER) AS island
+    FROM dry
+),
+runs AS (
+    SELECT location_id, min(obs_date) AS spell_start, count(*) AS spell_days
+    FROM islands GROUP BY location_id, island
+)
+SELECT location_id, CAST(year(spell_start) AS INTEGER) AS obs_year, spell_start,
+       CAST(spell_days AS INTEGER) AS spell_days
+FROM runs
+QUALIFY row_number() OVER (PARTITION BY location_id, year(spell_start)
+                           ORDER BY spell_days DESC, spell_start) = 1
+"""
+
+
+def phase_rain_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rain under each phase against the same calendar month's mean."""
+    return reports.phase_rain_anomaly(enriched_days(spark, tables_dir))
+
+
+PHASE_RAIN_ANOMALY_SQL = ENRICHED_DAYS_SQL + f""",
+cells AS (
+    SELECT location_id, obs_month, phase, sum(CAST(precip_mm AS DECIMAL(38, 9))) AS s, count(*) AS n_days
+    FROM enriched WHERE phase IS NOT NULL GROUP BY ALL
+)
+SELECT location_id, obs_month, phase, n_days, {_r2('s / n_days')} AS avg_precip,
+       {_r2('s / n_days - sum(s) OVER (PARTITION BY location_id, obs_month) / sum(n_days) OVER (PARTITION BY location_id, obs_month)')} AS anomaly_vs_month
+FROM cells
+"""

@@ -37,6 +37,9 @@ CASES = [
     ("latest_status", panel.latest_status, panel.LATEST_STATUS_SQL),
     ("latest_status_per_location", panel.latest_status_per_location,
      panel.LATEST_STATUS_PER_LOCATION_SQL),
+    ("phase_episode_summary", panel.phase_episode_summary, panel.PHASE_EPISODE_SUMMARY_SQL),
+    ("dry_spells", panel.dry_spells, panel.DRY_SPELLS_SQL),
+    ("phase_rain_anomaly", panel.phase_rain_anomaly, panel.PHASE_RAIN_ANOMALY_SQL),
 ]
 
 
