@@ -4,7 +4,8 @@
 partition.  Here the rows are range-partitioned on the order keys instead;
 each partition numbers its own rows, a tiny per-partition count table (one row
 per partition, a proven size bound) is turned into running offsets, and the
-offsets are broadcast back.
+offsets are broadcast back.  The numbered rows are checkpointed first, so
+both uses read one materialisation.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainpanel.session import cut_lineage
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos",
                   partitions: int | None = None) -> DataFrame:
@@ -21,6 +24,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
+    # Sizes and rows must see the same partition assignment even if a lost
+    # executor forces a recomputation, so the numbered rows are checkpointed once.
+    local = cut_lineage(local)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
