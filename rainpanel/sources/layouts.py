@@ -99,13 +99,17 @@ def read_optimized(spark: SparkSession, table: str, start: dt.date | str | None
     return df
 
 
-def write_snapshot(df: DataFrame, root: str, zone: str, ingest_date: dt.date | str) -> str:
+def write_snapshot(df: DataFrame, root: str, zone: str, ingest_date: dt.date | str | None = None) -> str:
     """Publish ``df`` under ``root/<zone>/ingest_date=<d>``, replacing only that date.
 
+    ``ingest_date`` defaults to today's date in UTC.
+
     Returns the zone folder.  The rows are written into the date's own
     partition folder, a static overwrite of that one partition: every other
     published date stays as it was, and publishing no rows empties the date.
     """
+    if ingest_date is None:
+        ingest_date = dt.datetime.now(dt.timezone.utc).date()
     day = dt.date.fromisoformat(ingest_date) if isinstance(ingest_date, str) else ingest_date
     folder = f"{root.rstrip('/')}/{zone}"
     df.write.mode("overwrite").parquet(f"{folder}/ingest_date={day.isoformat()}")

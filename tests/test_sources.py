@@ -29,9 +29,9 @@ def test_multiline_documents_read_with_city_from_file_name(spark, scratch):
             "daily": {"time": ["2017-01-30", "2017-01-31"], "precipitation_sum": [None, 3.0],
                       "temperature_2m_max": [31.0, None], "temperature_2m_min": [22.0, 21.5]}}
     _doc(scratch, "response_id=1", "wx_ villa ñu+1.json", json.dumps(body, indent=2))
-    _doc(scratch, "response_id=2", "wx_PIURA.json", json.dumps({"latitude": 1.0, "daily": None}, indent=2))
+    _doc(scratch, "response_id=2", "wx_PUERTO_LIRI.json", json.dumps({"latitude": 1.0, "daily": None}, indent=2))
     docs = read_documents(spark, scratch).orderBy("response_id").collect()
-    assert [d["_file_name"] for d in docs] == ["wx_ villa ñu+1.json", "wx_PIURA.json"]
+    assert [d["_file_name"] for d in docs] == ["wx_ villa ñu+1.json", "wx_PUERTO_LIRI.json"]
     assert docs[0]["daily"]["precipitation_sum"] == [None, 3.0]
     assert docs[1]["daily"] is None and docs[1]["longitude"] is None
 

@@ -66,3 +66,15 @@ def test_upsert_keeps_newest_version_in_any_order(spark, sf001, scratch):
 def test_upsert_current_readings_job(spark, odd, scratch):
     out = storage.upsert_current_readings(spark, odd, scratch)
     assert_same_rows(out, quality.CURRENT_READINGS_SQL, odd)
+
+
+def test_period_mean_same_on_both_layouts(spark, sf001, scratch):
+    from rainpanel.operators import reports
+    from rainpanel.plans import panel
+
+    storage.write_optimized_table(spark, sf001, "opt_period", scratch)
+    optimized = layouts.read_optimized(spark, "opt_period", "2023-01-01", "2023-03-31")
+    full = panel.enriched_days(spark, sf001)
+    a = reports.period_mean(full, "2023-01-01", "2023-03-31").first()[0]
+    b = reports.period_mean(optimized, "2023-01-01", "2023-03-31").first()[0]
+    assert a == b
