@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,10 @@ def read_current(spark: SparkSession, path: str, months: list | None = None) ->
     """The current table, pruned to ``months`` when given; None before the first write."""
     if not _exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None  # created by a write that had no rows: nothing stored yet
     if months is not None:
         df = df.where(F.col(PARTITION).isin(months))
     return df
@@ -58,10 +62,14 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
     never reads the files it deletes.  Months listed in ``months`` that hold
     no rows any more are emptied with a single-partition overwrite.
     """
-    staging = f"{shared_dir(spark)}/rainpanel/staging/{uuid.uuid4().hex}"
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
     laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if not _exists(spark, path):
+        # Nothing is read from the target yet, so no staged copy is needed.
+        laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        return
+    staging = f"{shared_dir(spark)}/rainpanel/staging/{uuid.uuid4().hex}"
     laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite")
