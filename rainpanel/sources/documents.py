@@ -58,8 +58,10 @@ def _writer(root: str, folder_col: str, name_col: str, body_col: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (
-            fs.LocalFileSystem(), root)
+        if "://" in root and not root.startswith("file://"):
+            filesystem, base = fs.FileSystem.from_uri(root)
+        else:
+            filesystem, base = fs.LocalFileSystem(), root.removeprefix("file://").removeprefix("file:")
         for pdf in batches:
             out = []
             for folder, name, body in zip(pdf[folder_col], pdf[name_col], pdf[body_col]):
