@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainpanel.functions import PHASE_EL_NINO, exact, exact_mean, exact_sum, round2
+from rainpanel.session import cut_lineage
 
 DateLike = dt.date | str
 
+# Scale of a mean of decimal rain values, as Spark's decimal average gives it.
+MEAN_DECIMAL = "decimal(38,13)"
+
 
 def _date(d: DateLike) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
@@ -85,12 +89,23 @@ def wettest_year(enriched: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
 
 def nino_above_global_mean(enriched: DataFrame) -> DataFrame:
     """Locations whose mean rain on El Nino days exceeds the mean of all rows
-    (null phases included); compared unrounded, reported rounded, wettest first."""
-    overall = enriched.agg(exact_mean("precip_mm")).scalar()
-    nino = enriched.where(F.col("phase") == PHASE_EL_NINO).groupBy("location_id").agg(
-        exact_mean("precip_mm").alias("_mean")
-    )
-    above = nino.where(F.col("_mean") > overall)
+    (null phases included); compared unrounded, reported rounded, wettest first.
+
+    One pass builds per-location sums and counts for El Nino days and for all
+    days; that small table (one row per location) is checkpointed, and the
+    panel-wide mean is folded from it instead of scanning the panel again.
+    """
+    nino = F.col("phase") == PHASE_EL_NINO
+    per = enriched.groupBy("location_id").agg(
+        F.sum(F.when(nino, exact("precip_mm"))).alias("_nino_sum"),
+        F.count_if(nino).alias("_nino_n"),
+        F.sum(exact("precip_mm")).alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    per = cut_lineage(per)
+    overall = per.agg((F.sum("_sum").cast(MEAN_DECIMAL) / F.sum("_n")).alias("_g")).scalar()
+    mean = F.col("_nino_sum").cast(MEAN_DECIMAL) / F.col("_nino_n")
+    above = per.where(F.col("_nino_n") > 0).withColumn("_mean", mean).where(F.col("_mean") > overall)
     return above.select("location_id", round2("_mean").alias("avg_precip")).orderBy(
         F.desc("avg_precip"), "location_id"
     )

@@ -19,6 +19,7 @@ from rainpanel.operators import rankings, reports, windows
 from rainpanel.operators.enrich import enrich
 from rainpanel.operators.versions import newest_per_key
 from rainpanel.operators.reports import DateLike, in_period
+from rainpanel.session import cut_lineage
 from rainpanel.sources.tables import read_table
 
 # Default location of single-location reports.
@@ -475,6 +476,8 @@ def latest_per_location(enriched: DataFrame) -> DataFrame:
     order = [F.col("obs_date").desc(), F.col("anomaly").desc_nulls_last()]
     per = newest_per_key(enriched, ["location_id"], order).select(
         "location_id", "city", F.col("obs_date").alias("last_date"), "phase", "anomaly")
+    # One row per location, read twice: checkpoint it rather than rebuild the panel.
+    per = cut_lineage(per)
     overall = per.agg(F.max("last_date")).scalar()
     return per.withColumn("days_behind", F.datediff(overall, F.col("last_date")))
 
