@@ -20,23 +20,11 @@ from pyspark.sql import functions as F
 
 from rainpanel.functions import month_start
 from rainpanel.operators.versions import DAY_KEY, latest_versions
-from rainpanel.session import shared_dir
+from rainpanel.session import path_exists, remove_own_dir, shared_dir
 
 PARTITION = "month_start"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
 def touched_months(rows: DataFrame) -> list:
     """Distinct ``month_start`` values of a batch: at most one per calendar month."""
     return [r[0] for r in rows.select(PARTITION).distinct().collect()]
@@ -44,7 +32,7 @@ def touched_months(rows: DataFrame) -> list:
 
 def read_current(spark: SparkSession, path: str, months: list | None = None) -> DataFrame | None:
     """The current table, pruned to ``months`` when given; None before the first write."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     try:
         df = spark.read.parquet(path)
@@ -65,7 +53,7 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
     laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         # Nothing is read from the target yet, so no staged copy is needed.
         laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
@@ -78,9 +66,9 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
         present = set(touched_months(staged))
         empty = staged.drop(PARTITION).limit(0)
         for month in months:
-            if month not in present and _exists(spark, f"{path}/{PARTITION}={month.isoformat()}"):
+            if month not in present and path_exists(spark, f"{path}/{PARTITION}={month.isoformat()}"):
                 empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={month.isoformat()}")
-    _remove_own(spark, staging)
+    remove_own_dir(spark, staging)
 
 
 def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from rainpanel.functions import utc_day, utc_instant
 from rainpanel.operators.incremental import PanelTables, apply_readings, read_enriched
-from rainpanel.operators.merge import _exists
 from rainpanel.plans.panel import ENRICHED_DAYS_SQL
-from rainpanel.session import job_dir
+from rainpanel.session import job_dir, path_exists
 from rainpanel.sources.tables import read_table
 
 DAYS_PER_COMMIT = 1000
@@ -32,7 +31,7 @@ def landing_days(readings: DataFrame) -> list[dt.date]:
 
 
 def recorded_days(spark: SparkSession, ledger: str) -> set[dt.date]:
-    if not _exists(spark, ledger):
+    if not path_exists(spark, ledger):
         return set()
     return {r[0] for r in spark.read.parquet(ledger).select("landing_day").collect()}
 

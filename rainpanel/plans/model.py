@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainpanel.operators import model as rain_model
-from rainpanel.operators.merge import _exists
 from rainpanel.plans.panel import ENRICHED_DAYS_SQL, enriched_days
-from rainpanel.session import cut_lineage, job_dir
+from rainpanel.session import cut_lineage, job_dir, path_exists
 from rainpanel.sources.tables import read_table
 
 
@@ -36,7 +35,7 @@ def _split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_model(spark: SparkSession, rows: DataFrame, model_dir: str | None):
     path = f"{model_dir or job_dir(spark, 'model')}/precip_model"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         rain_model.save(rain_model.fit_exact(rows.where(~F.col("is_eval"))), path)
     return rain_model.load(path)
 

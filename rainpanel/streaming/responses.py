@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainpanel.operators import weather
-from rainpanel.operators.merge import _exists, upsert_latest
+from rainpanel.operators.merge import upsert_latest
+from rainpanel.session import path_exists
 from rainpanel.schemas import WEATHER_RESPONSES
 
 
@@ -38,7 +39,7 @@ def responses_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 def quarantine_batch(batch: DataFrame, batch_id: int, tables: ResponseTables) -> None:
     spark = batch.sparkSession
     rejected = weather.rejected_fetches(batch)
-    if _exists(spark, tables.quarantine):
+    if path_exists(spark, tables.quarantine):
         earlier = spark.read.parquet(tables.quarantine).where(F.col("batch_id") < batch_id)
         rejected = rejected.join(earlier.select("response_id"), "response_id", "left_anti")
     rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
