@@ -59,7 +59,7 @@ def apply_readings(batch: DataFrame, tables: PanelTables, index: DataFrame | Non
     if partials:
         fresh = read_current(spark, tables.enriched, months)
         for name, build in partials.items():
-            replace_months(spark, build(fresh), tables.partial(name), months)
+            replace_months(spark, build(fresh), tables.partial(name), months, small=True)
     return months
 
 

@@ -12,6 +12,7 @@ that dies midway can simply be rerun.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -43,16 +44,34 @@ def read_current(spark: SparkSession, path: str, months: list | None = None) ->
     return df
 
 
-def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list | None = None) -> None:
+def months_in(df: DataFrame) -> set:
+    """Months present in a ``month_start``-partitioned dataset, from its file
+    listing (no Spark job): one folder per month."""
+    months = set()
+    for f in df.inputFiles():
+        for part in f.split("/"):
+            if part.startswith(f"{PARTITION}="):
+                months.add(dt.date.fromisoformat(part.split("=", 1)[1]))
+    return months
+
+
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list | None = None,
+                   small: bool = False) -> None:
     """Stage ``rows`` then swap them in for the month partitions they cover.
 
     Staging cuts the lineage to the table being replaced, so the overwrite
     never reads the files it deletes.  Months listed in ``months`` that hold
-    no rows any more are emptied with a single-partition overwrite.
+    no rows any more are emptied with a single-partition overwrite.  Rows are
+    range-partitioned on (month, location, day) so a large month is split
+    over several sorted files; ``small`` tables (report partials) take one
+    file per month instead.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
-    laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if small:
+        laid_out = rows.repartition(PARTITION)
+    else:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
+        laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     if not path_exists(spark, path):
         # Nothing is read from the target yet, so no staged copy is needed.
         laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
@@ -63,7 +82,7 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
     if months:
-        present = set(touched_months(staged))
+        present = months_in(staged)
         empty = staged.drop(PARTITION).limit(0)
         for month in months:
             if month not in present and path_exists(spark, f"{path}/{PARTITION}={month.isoformat()}"):

@@ -67,14 +67,14 @@ def run_incremental_enrich(spark: SparkSession, readings: DataFrame, index: Data
 
 
 def incremental_enrich_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               stop_after: int = 2) -> DataFrame:
+                               stop_after: int = 2, days_per_commit: int = 2000) -> DataFrame:
     """Run the incremental build, stop after ``stop_after`` commits, resume it
     to the end, and return the enriched panel it maintains."""
     root = out_dir or job_dir(spark, "incremental_enrich")
     readings = read_table(spark, tables_dir, "daily_readings")
     index = read_table(spark, tables_dir, "climate_index")
-    run_incremental_enrich(spark, readings, index, root, max_commits=stop_after)
-    run_incremental_enrich(spark, readings, index, root)
+    run_incremental_enrich(spark, readings, index, root, days_per_commit, max_commits=stop_after)
+    run_incremental_enrich(spark, readings, index, root, days_per_commit)
     return read_enriched(spark, PanelTables(root))
 
 
