@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainpanel.operators import incremental
 from rainpanel.operators.incremental import MonthlyPartial, PanelTables, apply_readings
-from rainpanel.schemas import DAILY_READINGS, DAILY_READINGS_COLUMNS
+from rainpanel.operators.merge import PARTITION, months_in
+from rainpanel.schemas import DAILY_READINGS, DAILY_READINGS_COLUMNS, ENRICHED_COLUMNS
 
 
 def readings_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -65,8 +66,18 @@ def location_precip_stats(spark: SparkSession, tables: PanelTables) -> DataFrame
 
 
 def latest_status(spark: SparkSession, tables: PanelTables) -> DataFrame:
-    """Status of every location on the newest date of the maintained panel."""
-    enriched = incremental.read_enriched(spark, tables)
-    newest = enriched.agg(F.max("obs_date")).scalar()
-    return enriched.where(F.col("obs_date") == newest).select(
-        "location_id", "city", "obs_date", "phase", "anomaly")
+    """Status of every location on the newest date of the maintained panel.
+
+    The newest date lies in the newest month folder, found from the file
+    listing, so only that month is read, however long the panel grows.
+    """
+    panel = spark.read.parquet(tables.enriched)
+    month_rows = panel.limit(0)
+    newest = None
+    for month in sorted(months_in(panel), reverse=True):  # a month emptied by revisions is skipped
+        month_rows = panel.where(F.col(PARTITION) == F.lit(month))
+        newest = month_rows.agg(F.max("obs_date")).first()[0]
+        if newest is not None:
+            break
+    latest = month_rows.select(*ENRICHED_COLUMNS).where(F.col("obs_date") == F.lit(newest))
+    return latest.select("location_id", "city", "obs_date", "phase", "anomaly")
