@@ -78,7 +78,7 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
         return
     staging = f"{shared_dir(spark)}/rainpanel/staging/{uuid.uuid4().hex}"
     laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(laid_out.schema).parquet(staging)  # readable even with no rows
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
     if months:

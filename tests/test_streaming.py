@@ -73,3 +73,18 @@ def test_incremental_stop_and_resume_equals_one_run(spark, scratch):
     assert run_incremental_enrich(spark, log, index, f"{scratch}/a", days_per_commit=5) == 0
     got = read_enriched(spark, PanelTables(f"{scratch}/a"))
     assert rows_of(got) == rows_of(enrich(log, index))
+
+
+def test_batch_that_empties_a_month_clears_it(spark, scratch):
+    from rainpanel.operators.incremental import apply_readings, read_enriched
+
+    index = spark.createDataFrame([("DJF", 2017, 27.0, 0.6)], CLIMATE_INDEX)
+    tables = PanelTables(f"{scratch}/t")
+    d = dt.date(2017, 1, 10)
+    apply_readings(_rows(spark, [(1, d, 1.0, 30.0, 0)]), tables, index)
+    assert read_enriched(spark, tables).count() == 1
+    # a newer version without a temperature removes the only day of January
+    apply_readings(_rows(spark, [(1, d, 1.0, None, 5)]), tables, index)
+    assert read_enriched(spark, tables).count() == 0
+    apply_readings(_rows(spark, [(1, d, 2.0, 30.0, 9)]), tables, index)
+    assert [r.precip_mm for r in read_enriched(spark, tables).collect()] == [2.0]
