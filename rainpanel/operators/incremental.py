@@ -58,6 +58,8 @@ def apply_readings(batch: DataFrame, tables: PanelTables, index: DataFrame | Non
     replace_months(spark, enriched, tables.enriched, months)
     if partials:
         fresh = read_current(spark, tables.enriched, months)
+        if fresh is None:  # the first batch kept no day at all
+            fresh = enriched.limit(0)
         for name, build in partials.items():
             replace_months(spark, build(fresh), tables.partial(name), months, small=True)
     return months
