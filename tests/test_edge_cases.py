@@ -183,3 +183,31 @@ def test_nan_anomaly_is_neutral_not_el_nino(spark):
     df = spark.createDataFrame([(0.5,), (0.49,), (-0.49,), (-0.5,), (None,), (math.nan,)], "a double")
     assert [r.p for r in df.select(phase_of("a").alias("p")).collect()] == \
         ["El Nino", "Neutral", "Neutral", "La Nina", "Neutral", "Neutral"]
+
+
+def test_profile_of_empty_table_is_zeros(spark):
+    from rainpanel.operators.quality import profile_columns
+
+    empty = spark.createDataFrame([], DAILY_READINGS)
+    got = profile_columns(empty).collect()
+    assert len(got) == len(DAILY_READINGS.fields)
+    assert all((r.n_null, r.n_non_null, r.n_rows) == (0, 0, 0) for r in got)
+    types = {r.column_name: r.data_type for r in got}
+    assert types["obs_date"] == "date" and types["ingested_at"] == "timestamp"
+
+
+def test_index_revisions_compare_with_previous_holder(spark):
+    from rainpanel.operators.climate_index import index_revisions
+
+    def download(name, day, lines):
+        at = dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+        return [(name, at, i + 1, v) for i, v in enumerate(["SEAS YR TOTAL ANOM"] + lines)]
+
+    rows = (download("a", 1, ["DJF 2024 26.0 0.5", "JFM 2024 26.0", "FMA 2024 26.0"])
+            + download("b", 2, ["DJF 2024 26.0 0.6", "JFM 2024 26.0 0.1"])
+            + download("c", 3, ["DJF 2024 26.0 0.6", "JFM 2024 26.0", "FMA 2024 26.0", "MAM 2024 26.0 1.0"]))
+    lines = spark.createDataFrame(rows, "source_file string, downloaded_at timestamp, line_no int, value string")
+    got = sorted((r.season, r.source_file, r.prev_anomaly, r.anomaly)
+                 for r in index_revisions(lines).collect())
+    # FMA: null in a and in c (b lacks it) is no change; MAM appears once only
+    assert got == [("DJF", "b", 0.5, 0.6), ("JFM", "b", None, 0.1), ("JFM", "c", 0.1, None)]
