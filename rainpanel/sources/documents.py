@@ -120,3 +120,30 @@ def check_complete(read: DataFrame, manifest: DataFrame, folder_col: str) -> Non
     lost = missing.limit(5).collect()
     if lost:
         raise FileNotFoundError(f"listed documents are missing: {[tuple(r) for r in lost]}")
+
+
+def weather_document_summary(spark: SparkSession, root: str, folder_col: str = "response_id",
+                             manifest: DataFrame | None = None) -> DataFrame:
+    """Read the weather documents filed under ``root/<folder_col>=<id>/wx_<city>.json``.
+
+    One row per document: the folder id; ``city`` = the file name without the
+    leading ``wx_`` and trailing ``.json``, otherwise as written (case, blanks
+    and accents kept); coordinates; and the length of each daily array (null
+    where the array is null).  With a ``manifest`` a listed document that is
+    missing fails the read, as a malformed one always does.
+    """
+    schema = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(folder_col, T.LongType())])
+    docs = read_documents(spark, root, schema)
+    if manifest is not None:
+        check_complete(docs, manifest, folder_col)
+    city = F.regexp_replace(F.regexp_replace("_file_name", "^wx_", ""), r"\.json$", "")
+
+    def length(name: str):
+        arr = F.col("daily")[name]
+        return F.when(arr.isNotNull(), F.size(arr))
+
+    return docs.select(
+        folder_col, city.alias("city"), "latitude", "longitude",
+        length("time").alias("n_time"), length("precipitation_sum").alias("n_precip"),
+        length("temperature_2m_max").alias("n_tmax"), length("temperature_2m_min").alias("n_tmin"),
+    )
