@@ -92,10 +92,16 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
 
 def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
                   key: tuple[str, ...] = DAY_KEY) -> list:
-    """Merge ``batch`` into the current table at ``path``; returns the months touched.
+    """Merge ``batch`` into the current table at ``path``; returns every month
+    the batch touches.
 
     New keys are inserted; a stored row is replaced only by a strictly newer
-    version (equal versions are copies).
+    version (equal versions are copies).  Incoming versions are first compared
+    with the stored ones on narrow (key, version) columns, so months that
+    receive nothing newer are neither read in full nor rewritten: a rerun of
+    the same batch writes nothing.  Callers still get all touched months, so
+    tables derived from the current one are refreshed for each of them even
+    when this batch replays one whose merge had already landed before a crash.
     """
     spark = batch.sparkSession
     batch = batch.withColumn(PARTITION, month_start("obs_date"))
@@ -104,8 +110,19 @@ def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
         return months
     incoming = latest_versions(batch, key, version_col)
     current = read_current(spark, path, months)
-    merged = incoming if current is None else latest_versions(
-        current.select(*incoming.columns).unionByName(incoming), key, version_col)
-    # Every incoming key survives the merge, so no touched month can end up empty.
+    if current is None:
+        replace_months(spark, incoming, path)
+        return months
+    stored = current.select(*key, F.col(version_col).alias("_stored"))
+    newer = incoming.select(*key, version_col, PARTITION).join(stored, list(key), "left").where(
+        F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored")))
+    changed = touched_months(newer)
+    if not changed:
+        return months
+    in_changed = F.col(PARTITION).isin(changed)
+    merged = latest_versions(
+        current.where(in_changed).select(*incoming.columns).unionByName(incoming.where(in_changed)),
+        key, version_col)
+    # Every incoming key of a changed month survives the merge, so no month ends up empty.
     replace_months(spark, merged, path)
     return months

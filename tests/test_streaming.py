@@ -88,3 +88,35 @@ def test_batch_that_empties_a_month_clears_it(spark, scratch):
     assert read_enriched(spark, tables).count() == 0
     apply_readings(_rows(spark, [(1, d, 2.0, 30.0, 9)]), tables, index)
     assert [r.precip_mm for r in read_enriched(spark, tables).collect()] == [2.0]
+
+
+def test_replay_after_crash_between_merge_and_enrichment(spark, scratch):
+    from rainpanel.operators.incremental import apply_readings, read_enriched
+    from rainpanel.operators.merge import upsert_latest
+
+    index = spark.createDataFrame([("DJF", 2017, 27.0, 0.6), ("JFM", 2017, 27.0, -0.7)], CLIMATE_INDEX)
+    tables = PanelTables(f"{scratch}/t")
+    first = _rows(spark, [(1, dt.date(2017, 1, 5), 1.0, 30.0, 0), (2, dt.date(2017, 2, 5), 2.0, 30.0, 0)])
+    apply_readings(first, tables, index)
+    second = _rows(spark, [(1, dt.date(2017, 1, 5), 4.0, 30.0, 9), (1, dt.date(2017, 2, 6), 3.0, 30.0, 9)])
+    upsert_latest(second, tables.current)      # the process dies here, before re-enriching
+    apply_readings(second, tables, index)      # the batch is replayed after the restart
+    expected = enrich(first.unionByName(second), index)
+    assert rows_of(read_enriched(spark, tables)) == rows_of(expected)
+
+
+def test_rerun_rewrites_nothing(spark, scratch):
+    from rainpanel.operators.merge import upsert_latest
+
+    path = f"{scratch}/current"
+    log = _rows(spark, [(1, dt.date(2017, 1, 5), 1.0, 30.0, 0), (1, dt.date(2017, 3, 5), 2.0, 30.0, 3)])
+    upsert_latest(log, path)
+
+    def listing():
+        return sorted((root, f, os.path.getmtime(os.path.join(root, f)))
+                      for root, _, files in os.walk(path) for f in files)
+
+    before = listing()
+    upsert_latest(log, path)
+    upsert_latest(log.limit(1), path)
+    assert listing() == before
