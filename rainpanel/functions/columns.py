@@ -102,8 +102,9 @@ def is_iso_date(s: Column | str) -> Column:
 
 
 def city_from_file_name(file_name: Column | str) -> Column:
-    """The text between a leading ``wx_`` and a trailing ``.json``, kept as written."""
-    return F.regexp_extract(_col(file_name), r"^wx_(.*)\.json$", 1)
+    """A landing file name without its leading ``wx_`` and trailing ``.json``,
+    otherwise kept as written (case, blanks and accents)."""
+    return F.regexp_replace(F.regexp_replace(_col(file_name), "^wx_", ""), r"\.json$", "")
 
 
 def normal_name(name: Column | str) -> Column:

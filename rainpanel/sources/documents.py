@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rainpanel.functions import city_from_file_name
 from rainpanel.schemas import DAILY_ARRAYS
 
 # Fields a weather document is read with; other fields are kept in the file
@@ -136,7 +137,7 @@ def weather_document_summary(spark: SparkSession, root: str, folder_col: str = "
     docs = read_documents(spark, root, schema)
     if manifest is not None:
         check_complete(docs, manifest, folder_col)
-    city = F.regexp_replace(F.regexp_replace("_file_name", "^wx_", ""), r"\.json$", "")
+    city = city_from_file_name("_file_name")
 
     def length(name: str):
         arr = F.col("daily")[name]

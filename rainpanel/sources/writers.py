@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -18,13 +17,3 @@ def write_index_text(lines: DataFrame, path: str) -> None:
     """Land raw index lines unparsed, one folder per source file, in line order."""
     ordered = lines.repartition("source_file").sortWithinPartitions("source_file", "line_no")
     ordered.select("source_file", "value").write.mode("overwrite").partitionBy("source_file").text(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with one header row per file, replacing the previous copy."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def with_literal(df: DataFrame, name: str, value) -> DataFrame:
-    """``df`` with a constant column, for dated and zoned sinks."""
-    return df.withColumn(name, F.lit(value))
