@@ -38,6 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and authority, resolved as Spark's own readers do."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(jvm_path).toString()
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process created earlier in the same run (staging)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
