@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainpanel.llm import decontaminate, mixing, quality_rules, token_files
+from rainpanel.llm import decontaminate, mixing, near_duplicates, quality_rules, token_files
 from rainpanel.llm.tokenizing import default_tokenizer
 from rainpanel.session import job_dir
 from rainpanel.sources.tables import table_path
@@ -15,6 +15,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def near_duplicates_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of each document's shingle set and the group of similar documents it is in."""
+    return near_duplicates.groups(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
+
+
 def token_checksums(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as token files and return each one's place, length and checksum."""
     folder = job_dir(spark, "token_files")
