@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainpanel.llm import decontaminate, mixing, near_duplicates, quality_rules, token_files
+from rainpanel.llm import decontaminate, mixing, near_duplicates, quality_classifier, quality_rules
+from rainpanel.llm import token_files, toxicity
 from rainpanel.llm.tokenizing import default_tokenizer
-from rainpanel.session import job_dir
+from rainpanel.session import cut_lineage, job_dir
 from rainpanel.sources.tables import table_path
 
 
@@ -52,3 +53,30 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.rejected_by(quality_rules.LENGTH_AND_REPETITION).alias("base_failed"),
         (~quality_rules.rejected_by(quality_rules.STANDARD)).alias("kept"), "failures")
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document's part by the CRC-32 of its id, out of ``parts``, is ``part``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of three quarters of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fit(docs.filter(~_held_out(4, 2)).join(labels, "doc_id"))
+    return (
+        docs.select("doc_id", _held_out(4, 2).alias("held_out"), model.score().alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labels of two thirds of them."""
+    measured = cut_lineage(quality_classifier.measure(_table(spark, tables_dir, "documents")))
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"))
+    model = quality_classifier.fit(measured.filter(~_held_out(3, 1)).join(labels, "doc_id"))
+    return (
+        measured.select("doc_id", _held_out(3, 1).alias("held_out"), model.score().alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
