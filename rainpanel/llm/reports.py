@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainpanel.llm import decontaminate, mixing, near_duplicates, quality_classifier, quality_rules
-from rainpanel.llm import token_files, toxicity
+from rainpanel.llm import repeated_passages, token_files, toxicity
 from rainpanel.llm.tokenizing import default_tokenizer
 from rainpanel.session import cut_lineage, job_dir
 from rainpanel.sources.tables import table_path
@@ -80,3 +80,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         measured.select("doc_id", _held_out(3, 1).alias("held_out"), model.score().alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document in passages that stand earlier, and a checksum of the others."""
+    found = repeated_passages.find(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

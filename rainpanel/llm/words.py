@@ -38,9 +38,13 @@ def _byte_values() -> np.ndarray:
 BYTE_VALUES = _byte_values()
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of an odd factor and of its inverse modulo 2 to the 64."""
+    return _powers(1 << max(STRETCH, size).bit_length())
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd factor and of its inverse modulo 2 to the 64."""
     both = []
     for factor in (_FACTOR, pow(_FACTOR, -1, 1 << 64)):
         steps = np.full(size, factor, "u8")
@@ -78,9 +82,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, "u8"), bounds
-    size = 1 << max(STRETCH, len(data)).bit_length()
-    powers, inverses = _powers(size)
-    values *= powers[:len(values)]
+    raised, inverses = powers(len(data))
+    values *= raised[:len(values)]
     return mixed(np.add.reduceat(values, starts) * inverses[starts]), bounds
 
 
