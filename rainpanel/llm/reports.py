@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainpanel.llm import decontaminate, mixing, near_duplicates, quality_classifier, quality_rules
-from rainpanel.llm import repeated_passages, token_files, toxicity
+from rainpanel.llm import repeated_passages, token_counts, token_files, toxicity
 from rainpanel.llm.tokenizing import default_tokenizer
 from rainpanel.session import cut_lineage, job_dir
 from rainpanel.sources.tables import table_path
@@ -88,3 +88,9 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def redacted_token_counts(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of each document before and after personal data and secrets are replaced."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", token_counts.counts(tokenizer or default_tokenizer()).alias("n")).select("doc_id", "n.*")
