@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainpanel.llm import decontaminate, mixing, near_duplicates, quality_classifier, quality_rules
-from rainpanel.llm import repeated_passages, token_counts, token_files, toxicity
+from rainpanel.llm import decontaminate, language_model, mixing, near_duplicates
+from rainpanel.llm import quality_classifier, quality_rules, repeated_passages, token_counts
+from rainpanel.llm import token_files, toxicity
 from rainpanel.llm.tokenizing import default_tokenizer
 from rainpanel.session import cut_lineage, job_dir
 from rainpanel.sources.tables import table_path
@@ -16,7 +17,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def near_duplicates_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of each document's shingle set and the group of similar documents it is in."""
     return near_duplicates.groups(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id")
@@ -94,3 +95,12 @@ def redacted_token_counts(spark: SparkSession, tables_dir: str, tokenizer: str |
     """Tokens of each document before and after personal data and secrets are replaced."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return docs.select("doc_id", token_counts.counts(tokenizer or default_tokenizer()).alias("n")).select("doc_id", "n.*")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document by word counts and by the recurrent model, both learned
+    from six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return language_model.score(docs, ~_held_out(7, 2)).select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("unigram").alias("base_score"), "score")
