@@ -39,6 +39,7 @@ REACH = LENGTH - GRAM
 MOST_CONTEXTS = 50_000
 #: Contexts of small groups put into one suffix array.
 TOGETHER = 20_000
+MARKS_TOGETHER = 500_000
 NO_ID = -(1 << 63)
 #: A spot is a position in a text, with some bits of the text's hash above it.
 SPOT_BITS = 40
@@ -82,9 +83,21 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, text, (grams[at].astype("u8") << np.uint64(32)) | (context >> np.uint64(32))
 
 
+def _sorted_marks(marks: np.ndarray, ids: np.ndarray, spots: np.ndarray) -> pa.RecordBatch:
+    """Marks of a task's texts; those that repeat one before them are dealt out by text instead."""
+    order = np.lexsort((spots, ids, marks))
+    marks, ids, spots = marks[order], ids[order], spots[order]
+    sure = np.concatenate([[False], marks[1:] == marks[:-1]])
+    own = mixed(ids.view("u8") ^ (spots >> SPOT_BITS).astype("u8"))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(sure, own, marks).view("i8")), pa.array(sure), pa.array(ids), pa.array(spots)],
+        ["mark", "sure", "id", "spot"])
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks of all anchors; a text met again in this task is skipped unless its id is smaller."""
     least: dict[int, int] = {}
+    held, n = [], 0
     for batch in batches:
         ids, tags = batch.column("id").to_numpy(), batch.column("tag").to_numpy()
         fresh = np.zeros(len(ids), bool)
@@ -96,23 +109,26 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in stretches(batch.column("text").take(pa.array(rows))):
             at, text, marks = _anchors(data, offsets)
             row = rows[first + text]
-            spots = (tags[row] << SPOT_BITS) | (at - offsets[text])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(marks.view("i8")), pa.array(ids[row]), pa.array(spots)], ["mark", "id", "spot"])
+            held.append((marks, ids[row], (tags[row] << SPOT_BITS) | (at - offsets[text])))
+            n += len(marks)
+            if n >= MARKS_TOGETHER:
+                yield _sorted_marks(*map(np.concatenate, zip(*held)))
+                held, n = [], 0
+    if held:
+        yield _sorted_marks(*map(np.concatenate, zip(*held)))
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What stands before (backwards) and from each anchor whose context must be compared."""
-    names = ["anchor", "large", "id", "spot", "before", "after"]
+    """What stands before (backwards) and from each anchor in ``wanted``."""
+    names = ["anchor", "id", "spot", "before", "after"]
     for batch in batches:
         rows = []
-        for one, tag, text, marks in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text", "marks"))):
+        for one, tag, text, marks in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text", "wanted"))):
             data = text.encode("utf-8", "surrogatepass")
             for mark in marks:
-                if not mark["repeated"]:
-                    at = mark["at"]
-                    rows.append((mark["anchor"], mark["large"], one, tag << SPOT_BITS | at,
-                                 data[max(0, at - REACH):at][::-1], data[at:at + LENGTH]))
+                at = mark["at"]
+                rows.append((mark["anchor"], one, tag << SPOT_BITS | at,
+                             data[max(0, at - REACH):at][::-1], data[at:at + LENGTH]))
             if len(rows) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
                 rows = []
@@ -196,9 +212,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the spans of each text and hash what is left of it."""
     for batch in batches:
         spans, digests = [], []
-        for text, marks, more in zip(*(batch.column(c).to_pylist() for c in ("text", "marks", "more"))):
+        for text, repeated, more in zip(*(batch.column(c).to_pylist() for c in ("text", "repeated", "more"))):
             data = text.encode("utf-8", "surrogatepass")
-            found = [(max(0, m["at"] - REACH), min(len(data), m["at"] + LENGTH)) for m in marks if m["repeated"]]
+            found = [(max(0, at - REACH), min(len(data), at + LENGTH)) for at in repeated]
             joined: list[list[int]] = []
             for start, end in sorted(found + [(m["start"], m["end"]) for m in more or ()]):
                 if joined and start <= joined[-1][1]:
@@ -226,35 +242,39 @@ def find(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text.alias("text"),
                        F.xxhash64(text).alias("whole")).withColumn("tag", F.col("whole").bitwiseAND(TAGS))
 
-    by_anchor = Window.partitionBy("anchor")
+    by_anchor = Window.partitionBy("sure", "anchor")
+    position, bits = F.col("spot").bitwiseAND((1 << SPOT_BITS) - 1), F.shiftright("spot", SPOT_BITS)
+    again = (F.col("last.mark") == F.col("mark")) & (F.struct("id", "spot") != F.struct("last.id", "last.spot"))
     marks = (
-        rows.mapInArrow(_mark, "mark long, id long, spot long").withColumn("anchor", F.shiftright("mark", 32))
-        .withColumns({"last": F.lag("mark").over(by_anchor.orderBy("mark", "id", "spot")),
+        rows.mapInArrow(_mark, "mark long, sure boolean, id long, spot long")
+        .withColumn("anchor", F.shiftright("mark", 32))
+        .withColumns({"last": F.lag(F.struct("mark", "id", "spot")).over(by_anchor.orderBy("mark", "id", "spot")),
                       "low": F.min("mark").over(by_anchor), "high": F.max("mark").over(by_anchor)})
-        .withColumn("repeated", F.coalesce(F.col("last") == F.col("mark"), F.lit(False)))
+        .withColumn("repeated", F.col("sure") | F.coalesce(again, F.lit(False)))
         .filter("repeated or low != high")
         .withColumn("large", F.count_if(~F.col("repeated")).over(by_anchor) > MOST_CONTEXTS)
-        .groupBy("id", F.shiftright("spot", SPOT_BITS).alias("tag"))
-        .agg(F.collect_list(F.struct(
-            F.col("spot").bitwiseAND((1 << SPOT_BITS) - 1).alias("at"), "repeated", "anchor", "large")).alias("marks"))
+        .groupBy("id", bits.alias("tag"))
+        .agg(F.collect_list(F.when(F.col("repeated"), position)).alias("repeated"),
+             F.collect_list(F.when(~F.col("repeated"), F.struct(position.alias("at"), "anchor", "large"))).alias("wanted"))
     )
-    rows.select("id", "tag", "text").join(marks, ["id", "tag"]).write.parquet(f"{folder}/marked")
+    rows.select("id", "tag", "text").join(marks, ["id", "tag"]).write.option("compression", "zstd").parquet(f"{folder}/marked")
     marked = spark.read.parquet(f"{folder}/marked")
 
-    kind = "anchor long, large boolean, id long, spot long, before binary, after binary"
-    marked.select("id", "tag", "text", "marks").mapInArrow(_contexts, kind).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.schema(kind).parquet(f"{folder}/contexts")
+    def contexts(large: bool) -> DataFrame:
+        wanted = F.filter("wanted", lambda mark: mark["large"] == large)
+        return (marked.select("id", "tag", "text", wanted.alias("wanted")).filter(F.size("wanted") > 0)
+                .mapInArrow(_contexts, "anchor long, id long, spot long, before binary, after binary"))
+
     compared = (
-        contexts.filter("not large").drop("large").repartition("anchor").sortWithinPartitions("anchor", "id", "spot")
+        contexts(large=False).repartition("anchor").sortWithinPartitions("anchor", "id", "spot")
         .mapInArrow(_compare, "id long, tag long, start long, end long")
     )
-    strings = contexts.filter("large").mapInArrow(_strings, "string long, id long, spot long")
+    strings = contexts(large=True).mapInArrow(_strings, "string long, id long, spot long")
     earliest = strings.groupBy("string").agg(F.min(F.struct("id", "spot")).alias("first"))
-    start = F.col("spot").bitwiseAND((1 << SPOT_BITS) - 1)
     more = strings.join(earliest, "string").filter(F.struct("id", "spot") > F.col("first")).select(
-        "id", F.shiftright("spot", SPOT_BITS).alias("tag"), start.alias("start"), (start + LENGTH).alias("end"))
+        "id", bits.alias("tag"), position.alias("start"), (position + LENGTH).alias("end"))
     spans = compared.union(more).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("more"))
-    found = marked.join(spans, ["id", "tag"], "left").mapInArrow(
+    found = marked.drop("wanted").join(spans, ["id", "tag"], "left").mapInArrow(
         _remove, "id long, tag long, spans array<struct<start: long, end: long>>, kept string").dropDuplicates(["id", "tag"])
 
     narrow = rows.select("doc_id", "id", "tag", "whole", F.octet_length("text").cast("long").alias("n_bytes"),
