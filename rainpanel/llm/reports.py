@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labels of three quarters of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit(docs.filter(~_held_out(4, 2)).join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels.filter(~_held_out(4, 2)))
     return (
         docs.select("doc_id", _held_out(4, 2).alias("held_out"), model.score().alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -143,16 +143,18 @@ def _dictionary(words: list[tuple[str, int]]) -> bytes:
         return b"".join(dict.fromkeys(samples))[-DICTIONARY_BYTES:].rjust(8)
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``SAMPLE`` rows of each kind.
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from ``labels`` (doc_id, toxic: 0 or 1) of the texts of ``docs``.
 
-    The rows with the smallest hashes are taken.  Two thirds of them train the dictionaries,
-    the others calibrate the scores.  Only word counts and features reach the driver.
+    At most ``SAMPLE`` labels of each kind are used, those with the smallest hashes, so they can
+    be sent to all tasks.  Two thirds of them train the dictionaries, the others calibrate the
+    scores.  Only word counts and features reach the driver.
     """
-    ranked = labelled.filter("toxic in (0, 1)").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text", F.lit(3)).alias("rank"))
-    sample = [ranked.filter(F.col("toxic") == kind).orderBy("rank").limit(most) for kind, most in SAMPLE.items()]
-    sample = cut_lineage(sample[0].union(sample[1]))
+    ranked = labels.filter("toxic in (0, 1)").select(
+        F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id", F.lit(3)).alias("rank"))
+    drawn = [ranked.filter(F.col("toxic") == kind).orderBy("rank").limit(most) for kind, most in SAMPLE.items()]
+    drawn = F.broadcast(drawn[0].union(drawn[1]))
+    sample = cut_lineage(docs.join(drawn, docs["doc_id"] == drawn["_id"]).select("text", "toxic", "rank"))
     counts = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     if len(counts) < 2:
