@@ -73,8 +73,8 @@ class Lexicon:
         names = np.append(words[:inside], np.uint64(OTHER))
         sizes = np.append(counts[:inside], total - counts[:inside].sum()).astype("f8")
         order = np.argsort(-sizes, kind="stable")
-        self.counts = sizes[order]
-        self.starts = recurrent.classes_of(self.counts + 0.5)
+        self.counts = sizes[order] + 0.5  # no symbol is impossible
+        self.starts = recurrent.classes_of(self.counts)
         place = np.empty(len(order), "i8")
         place[order] = np.arange(len(order))
         self.other = int(place[-1])

@@ -28,15 +28,15 @@ def classes_of(counts: np.ndarray) -> np.ndarray:
 
 
 def initial(counts: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
-    """Untrained weights for symbols with these descending counts."""
+    """Untrained weights for symbols with these descending counts, all above 0."""
     rng, starts = np.random.default_rng(seed), classes_of(counts)
     near = lambda *shape: (rng.standard_normal(shape) * 0.5 / np.sqrt(shape[-2])).astype("f4")
-    own = np.add.reduceat(counts + 0.5, starts[:-1])
+    own = np.add.reduceat(counts, starts[:-1])
     return {
         "embed": near(len(counts), HIDDEN) * np.float32(np.sqrt(len(counts))), "input": near(HIDDEN, 3 * HIDDEN),
         "gates": np.zeros(3 * HIDDEN, "f4"), "state": near(HIDDEN, 3 * HIDDEN),
         "to_class": np.zeros((HIDDEN, len(own)), "f4"), "class_bias": np.log(own).astype("f4"),
-        "to_symbol": np.zeros((len(counts), HIDDEN), "f4"), "symbol_bias": np.log(counts + 0.5).astype("f4"),
+        "to_symbol": np.zeros((len(counts), HIDDEN), "f4"), "symbol_bias": np.log(counts).astype("f4"),
     }
 
 
