@@ -21,14 +21,16 @@ from rainpanel.llm.tokenizing import Encoder, encoder
 
 #: Pieces in a leaf when the tree is built.
 LEAF = 32
-#: What is replaced in texts before training, by name.
-PERSONAL = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?i:password|passwd|secret|token|api_key)\s*[=:]\s*\S+",
-    "address": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
-    "phone": r"(?<![\w.])\+?\d[\d ()-]{7,}\d(?![\w.])",
-}
-_PERSONAL = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in PERSONAL.items()))
+#: What is replaced in texts before training: its name, signs that only texts with it hold, and
+#: its pattern.  Numbers have no such sign, but a pattern that starts with one is found fast.
+PERSONAL = (
+    ("email", ("@",), r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
+    ("secret", ("passw", "Passw", "PASSW", "secret", "Secret", "SECRET", "token", "Token", "TOKEN", "api_key", "API_KEY"),
+     r"(?i:password|passwd|secret|token|api_key)\s*[=:]\s*\S+"),
+    ("address", ("",), r"\d{1,3}(?:\.\d{1,3}){3}(?!\d)"),
+    ("phone", ("",), r"[+\d]\d[\d ()-]{6,}\d(?!\w)"),
+)
+_PERSONAL = [(name, signs, re.compile(pattern)) for name, signs, pattern in PERSONAL]
 RESULT = "n_tokens long, n_edits long, n_encoded long, n_tokens_after long"
 
 
@@ -118,9 +120,16 @@ class CountedText:
             nodes = {node // 2 for node in nodes if node > 1}
 
 
-def redactions(text: str) -> Iterable[tuple[int, int, str]]:
-    """Edits that replace personal data and secrets by their kind, in order."""
-    return ((found.start(), found.end(), f"<{found.lastgroup}>") for found in _PERSONAL.finditer(text))
+def redactions(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that replace personal data and secrets by their kind, in order; of two that overlap,
+    the one that starts first."""
+    found = sorted((match.start(), match.end(), f"<{name}>") for name, signs, pattern in _PERSONAL
+                   if any(sign in text for sign in signs) for match in pattern.finditer(text))
+    place = 0
+    for edit in found:
+        if edit[0] >= place:
+            yield edit
+            place = edit[1]
 
 
 def counts(tokenizer: str, edits: Callable[[str], Iterable[tuple[int, int, str]]] = redactions) -> Column:
