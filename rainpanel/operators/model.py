@@ -9,22 +9,25 @@ Training rows are enriched days with a known phase and a real anomaly.  A row
 is held out when the first 8 hex digits of md5("<location_id>|<YYYY-MM-DD>")
 divide by 5: the split depends on the row alone, never on partitioning.
 
-The exact fit uses the normal equations: MLlib aggregates X'X and X'y across
-the cluster in one pass and solves the small system on the driver (up to 4096
-features).  Beyond that, or for a loss curve, ``fit_lbfgs`` solves the same
-problem iteratively.
+Any number of locations can be fitted: label and features are taken relative to
+their location's means, which leaves the same solution for the few remaining
+columns.  MLlib solves those, exactly or by L-BFGS, and each location's effect
+then follows from its means.  Effects stay a table, beside the model's few
+other weights.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainpanel.functions import held_out, is_missing
 from rainpanel.operators.ordering import with_position
+from rainpanel.session import path_exists
 
 LABEL = "precip_mm"
 NUMERIC_FEATURES = ["obs_month", "anomaly", "temp_max", "temp_min"]
@@ -33,9 +36,14 @@ FEATURES = CATEGORICAL_FEATURES + NUMERIC_FEATURES
 TRAINING_COLUMNS = ["location_id", "obs_date", "obs_month", "phase", "anomaly", "temp_max",
                     "temp_min", "precip_mm"]
 
-# Location ids are indexed as zero-padded text, so text order is numeric order
-# and the dropped (last) level is the greatest id.
-_LOCATION_KEY_WIDTH = 20
+
+@dataclass(frozen=True)
+class RainModel:
+    """Weights by feature, phase weights (0 for the greatest phase) and one effect per location."""
+
+    numeric: dict[str, float]
+    phases: dict[str, float]
+    effects: DataFrame  # location_id, effect
 
 
 def training_set(enriched: DataFrame) -> DataFrame:
@@ -49,97 +57,103 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_eval", held_out("location_id", "obs_date"))
 
 
-def _pipeline(regression: LinearRegression) -> Pipeline:
-    key = SQLTransformer(statement=(
-        "SELECT *, lpad(CAST(location_id AS STRING), "
-        f"{_LOCATION_KEY_WIDTH}, '0') AS location_key FROM __THIS__"
-    ))
-    index = StringIndexer(inputCols=["location_key", "phase"], outputCols=["location_idx", "phase_idx"],
-                          stringOrderType="alphabetAsc", handleInvalid="error")
-    encode = OneHotEncoder(inputCols=["location_idx", "phase_idx"],
-                           outputCols=["location_vec", "phase_vec"], dropLast=True)
-    assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["location_vec", "phase_vec"],
-                               outputCol="features")
-    return Pipeline(stages=[key, index, encode, assemble, regression])
-
-
-def fit_exact(train: DataFrame) -> PipelineModel:
-    """Least-squares fit through the normal equations."""
-    regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                                  solver="normal", regParam=0.0, elasticNetParam=0.0,
-                                  fitIntercept=True, standardization=False)
-    return _pipeline(regression).fit(train)
-
-
-def fit_lbfgs(train: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> PipelineModel:
-    """The same regression solved iteratively (no regularisation)."""
-    regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                                  solver="l-bfgs", regParam=0.0, elasticNetParam=0.0,
-                                  fitIntercept=True, standardization=True, maxIter=max_iter, tol=tol)
-    return _pipeline(regression).fit(train)
-
-
-def save(model: PipelineModel, path: str) -> None:
-    """Store the model, replacing the previous one at ``path``."""
-    model.write().overwrite().save(path)
-
-
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def fit(train: DataFrame, solver: str = "normal", max_iter: int = 500,
+        tol: float = 1e-12) -> tuple[RainModel, list[float]]:
+    """Least-squares fit without regularisation, and the training error after each iteration
+    (none from the exact solver, ``normal``; ``l-bfgs`` iterates)."""
+    phases = sorted(row[0] for row in train.select("phase").distinct().collect())
+    columns = {name: F.col(name).cast("double") for name in NUMERIC_FEATURES}
+    columns |= {f"is_{i}": (F.col("phase") == phase).cast("double") for i, phase in enumerate(phases[:-1])}
+    rows = train.select("location_id", F.col(LABEL).cast("double").alias("label"),
+                        *[column.alias(name) for name, column in columns.items()])
+    names = ["label", *columns]
+    means = rows.groupBy("location_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in names])
+    centred = rows.join(means, "location_id").select(
+        *[(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in names])
+    regression = LinearRegression(solver=solver, regParam=0.0, elasticNetParam=0.0, fitIntercept=False,
+                                  standardization=solver != "normal", maxIter=max_iter, tol=tol)
+    fitted = regression.fit(VectorAssembler(inputCols=list(columns), outputCol="features").transform(centred))
+    found = dict(zip(columns, map(float, fitted.coefficients)))
+    effect = F.col("mean_label")
+    for name, weight in found.items():
+        effect = effect - F.lit(weight) * F.col(f"mean_{name}")
+    model = RainModel({name: found[name] for name in NUMERIC_FEATURES},
+                      {phase: found.get(f"is_{i}", 0.0) for i, phase in enumerate(phases)},
+                      means.select("location_id", effect.alias("effect")))
+    history = list(fitted.summary.objectiveHistory) if solver != "normal" else []
+    # The objective is half the mean squared error of the label scaled by its deviation.
+    spread = centred.agg(F.var_samp("label")).first()[0] if history else None
+    return model, [2.0 * spread * loss for loss in history]
+
+
+def save(model: RainModel, path: str) -> None:
+    """Store the model, replacing the previous one at ``path``; the effects come first, so a
+    model with its other weights is whole."""
+    spark = model.effects.sparkSession
+    weights = [("numeric", name, weight) for name, weight in model.numeric.items()]
+    weights += [("phase", phase, weight) for phase, weight in model.phases.items()]
+    model.effects.write.mode("overwrite").parquet(f"{path}/effects")
+    table = spark.createDataFrame(weights, "kind string, name string, weight double")
+    table.coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/weights/_SUCCESS")
+
+
+def load(spark: SparkSession, path: str) -> RainModel:
+    rows = spark.read.parquet(f"{path}/weights").collect()
+    of = lambda kind: {row["name"]: row["weight"] for row in rows if row["kind"] == kind}
+    return RainModel(of("numeric"), of("phase"), spark.read.parquet(f"{path}/effects"))
+
+
+def _phase_weight(model: RainModel) -> Column:
+    """The weight of the row's phase; null for a phase not seen in training."""
+    weight = F.lit(None).cast("double")
+    for phase, value in model.phases.items():
+        weight = F.when(F.col("phase") == phase, F.lit(value)).otherwise(weight)
+    return weight
+
+
+def score(model: RainModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``status`` and ``prediction`` (null unless ok).
+
+    ``missing_feature``: a feature is null; ``unseen_category``: the location or phase was not
+    in training; else ``ok``.
+    """
+    missing = F.lit(False)
+    for name in FEATURES:
+        missing = missing | F.col(name).isNull()
+    total = F.col("effect") + _phase_weight(model)
+    for name, weight in model.numeric.items():
+        total = total + F.lit(weight) * F.col(name)
+    status = F.when(missing, "missing_feature").when(
+        F.col("effect").isNull() | _phase_weight(model).isNull(), "unseen_category").otherwise("ok")
+    return (
+        rows.join(model.effects, "location_id", "left").withColumn("status", status)
+        .withColumn("prediction", F.when(F.col("status") == "ok", total)).drop("effect")
+    )
 
 
-def fit_quality(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def fit_quality(model: RainModel, rows: DataFrame) -> DataFrame:
     """One row: n_train, n_terms, train_mse, train_r2 of ``model`` on ``rows``."""
-    scored = model.transform(rows).select(LABEL, "prediction")
     err = F.col(LABEL) - F.col("prediction")
-    n_terms = len(model.stages[-1].coefficients) + 1
-    stats = scored.agg(
+    n_terms = len(model.numeric) + len(model.phases) - 1 + model.effects.count()
+    stats = score(model, rows).agg(
         F.count(F.lit(1)).alias("n_train"),
         F.avg(err * err).alias("train_mse"),
         F.sum(err * err).alias("_sse"),
         (F.var_pop(LABEL) * F.count(F.lit(1))).alias("_sst"),
     )
     return stats.select(
-        "n_train", F.lit(n_terms).alias("n_terms"), "train_mse",
+        "n_train", F.lit(n_terms).cast("int").alias("n_terms"), "train_mse",
         (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("train_r2"),
     )
 
 
-def seen_levels(spark: SparkSession, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
-    """Locations and phases the model was trained on, as DataFrames (one row
-    per level: the model holds these lists already)."""
-    indexer = model.stages[1]
-    locations, phases = indexer.labelsArray
-    loc_df = spark.createDataFrame([(int(x),) for x in locations], "location_id long")
-    phase_df = spark.createDataFrame([(x,) for x in phases], "phase string")
-    return loc_df, phase_df
-
-
-def flag_scoreable(spark: SparkSession, model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``status``: ``missing_feature`` when a feature is null, else
-    ``unseen_category`` when its location or phase was not in training, else ``ok``."""
-    loc_df, phase_df = seen_levels(spark, model)
-    marked = (
-        rows.join(F.broadcast(loc_df.withColumn("_loc_seen", F.lit(True))), "location_id", "left")
-        .join(F.broadcast(phase_df.withColumn("_phase_seen", F.lit(True))), "phase", "left")
-    )
-    missing = F.lit(False)
-    for c in FEATURES:
-        missing = missing | F.col(c).isNull()
-    status = (
-        F.when(missing, "missing_feature")
-        .when(F.col("_loc_seen").isNull() | F.col("_phase_seen").isNull(), "unseen_category")
-        .otherwise("ok")
-    )
-    return marked.withColumn("status", status).drop("_loc_seen", "_phase_seen")
-
-
-def predict(spark: SparkSession, model: PipelineModel, rows: DataFrame, key: str) -> DataFrame:
+def predict(model: RainModel, rows: DataFrame, key: str) -> DataFrame:
     """Score every row: ``key``, ``status`` and the prediction (null unless ok)."""
-    flagged = flag_scoreable(spark, model, rows)
-    ok = model.transform(flagged.where(F.col("status") == "ok")).select(
-        key, F.col("prediction").alias("predicted_precip_mm"))
-    return flagged.select(key, "status").join(ok, key, "left")
+    return score(model, rows).select(key, "status", F.col("prediction").alias("predicted_precip_mm"))
 
 
 def exact_median(values: DataFrame, col: str) -> DataFrame:
@@ -153,12 +167,11 @@ def exact_median(values: DataFrame, col: str) -> DataFrame:
     return middle.agg(F.avg(col).alias("median"))
 
 
-def evaluate(spark: SparkSession, model: PipelineModel, held: DataFrame) -> DataFrame:
+def evaluate(model: RainModel, held: DataFrame) -> DataFrame:
     """Hold-out metrics; rows whose location or phase was unseen are skipped and counted."""
-    flagged = flag_scoreable(spark, model, held)
-    scoreable = flagged.where(F.col("status") == "ok")
+    flagged = score(model, held)
     skipped = flagged.agg(F.count_if(F.col("status") != "ok")).scalar()
-    scored = model.transform(scoreable).select(LABEL, "prediction").withColumn(
+    scored = flagged.where(F.col("status") == "ok").select(LABEL, "prediction").withColumn(
         "_err", F.col(LABEL) - F.col("prediction")).withColumn("_abs", F.abs("_err"))
     stats = scored.agg(
         F.count(F.lit(1)).alias("n_eval"),
@@ -181,41 +194,24 @@ def evaluate(spark: SparkSession, model: PipelineModel, held: DataFrame) -> Data
     )
 
 
-def weights(spark: SparkSession, model: PipelineModel, train: DataFrame) -> DataFrame:
-    """Weight per feature and category (indicators) plus the intercept,
-    largest magnitude first.  Names come from the assembled vector's metadata."""
-    regression = model.stages[-1]
-    meta = model.transform(train.limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
-    names = {}
-    for group in meta.values():
-        for attr in group:
-            names[attr["idx"]] = attr["name"]
-    rows = []
-    for i, w in enumerate(regression.coefficients.toArray()):
-        name = names[i]
-        if name.startswith("location_vec_"):
-            rows.append(("location_id", str(int(name[len("location_vec_"):])), float(w)))
-        elif name.startswith("phase_vec_"):
-            rows.append(("phase", name[len("phase_vec_"):], float(w)))
-        else:
-            rows.append((name, None, float(w)))
-    rows.append(("intercept", None, float(regression.intercept)))
-    df = spark.createDataFrame(rows, "feature string, category string, weight double")
-    return df.orderBy(F.abs("weight").desc(), "feature", "category")
-
-
-def loss_curve(spark: SparkSession, model: PipelineModel, train: DataFrame) -> DataFrame:
-    """Training MSE after each solver iteration.
-
-    MLlib's objective is half the mean squared error of the label scaled by its
-    sample standard deviation; it is scaled back here.  The normal-equation
-    solver reports no curve, so its single row is the exact training MSE.
+def weights(model: RainModel) -> DataFrame:
+    """Weight per feature and category (indicators) plus the intercept, largest magnitude first.
+
+    The intercept is the effect of the greatest location, and the other locations' weights are
+    their differences from it.
     """
-    regression = model.stages[-1]
-    history = list(regression.summary.objectiveHistory) if regression.hasSummary else []
-    if regression.getOrDefault("solver") == "normal" or len(history) <= 1:
-        mse = fit_quality(model, train).select("train_mse").scalar()
-        return spark.range(1).select(F.lit(0).alias("iteration"), mse.alias("loss"))
-    var_label = train.agg(F.var_samp(LABEL)).first()[0]
-    rows = [(i, float(2.0 * var_label * obj)) for i, obj in enumerate(history)]
-    return spark.createDataFrame(rows, "iteration int, loss double")
+    spark = model.effects.sparkSession
+    last = model.effects.agg(F.max("location_id").alias("id"), F.max_by("effect", "location_id").alias("effect")).first()
+    rows = [(name, None, weight) for name, weight in model.numeric.items()]
+    rows += [("phase", phase, model.phases[phase]) for phase in sorted(model.phases)[:-1]]
+    rows.append(("intercept", None, last["effect"]))
+    others = model.effects.where(F.col("location_id") != last["id"]).select(
+        F.lit("location_id").alias("feature"), F.col("location_id").cast("string").alias("category"),
+        (F.col("effect") - F.lit(last["effect"])).alias("weight"))
+    table = spark.createDataFrame(rows, "feature string, category string, weight double").union(others)
+    return table.orderBy(F.abs("weight").desc(), "feature", "category")
+
+
+def loss_curve(spark: SparkSession, losses: list[float]) -> DataFrame:
+    """The training error after each iteration of the solver."""
+    return spark.createDataFrame(list(enumerate(losses)), "iteration int, loss double")

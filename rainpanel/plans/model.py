@@ -33,60 +33,61 @@ def _split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(train_eval_split(spark, tables_dir))
 
 
-def _stored_model(spark: SparkSession, rows: DataFrame, model_dir: str | None):
-    path = f"{model_dir or job_dir(spark, 'model')}/precip_model"
-    if not path_exists(spark, path):
-        rain_model.save(rain_model.fit_exact(rows.where(~F.col("is_eval"))), path)
-    return rain_model.load(path)
+def _path(spark: SparkSession, model_dir: str | None, name: str = "precip_model") -> str:
+    return f"{model_dir or job_dir(spark, 'model')}/{name}"
+
+
+def _stored_model(spark: SparkSession, tables_dir: str, model_dir: str | None,
+                  rows: DataFrame | None = None) -> rain_model.RainModel:
+    """The model in ``model_dir``; only when there is none are training rows built and fitted."""
+    path = _path(spark, model_dir)
+    if not rain_model.is_stored(spark, path):
+        split = rows if rows is not None else _split_rows(spark, tables_dir)
+        rain_model.save(rain_model.fit(split.where(~F.col("is_eval")))[0], path)
+    return rain_model.load(spark, path)
 
 
 def train_precip_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the exact least-squares model, store it (replacing the previous
     one) and report its fit on the training rows."""
-    rows = _split_rows(spark, tables_dir)
-    path = f"{model_dir or job_dir(spark, 'model')}/precip_model"
-    rain_model.save(rain_model.fit_exact(rows.where(~F.col("is_eval"))), path)
-    stored = rain_model.load(path)
-    return rain_model.fit_quality(stored, rows.where(~F.col("is_eval")))
+    train = _split_rows(spark, tables_dir).where(~F.col("is_eval"))
+    path = _path(spark, model_dir)
+    rain_model.save(rain_model.fit(train)[0], path)
+    return rain_model.fit_quality(rain_model.load(spark, path), train)
 
 
 def evaluate_precip_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Hold-out quality of the stored model."""
     rows = _split_rows(spark, tables_dir)
-    stored = _stored_model(spark, rows, model_dir)
-    return rain_model.evaluate(spark, stored, rows.where(F.col("is_eval")))
+    return rain_model.evaluate(_stored_model(spark, tables_dir, model_dir, rows), rows.where(F.col("is_eval")))
 
 
 def model_weights(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Weights of the stored model, largest magnitude first."""
-    rows = _split_rows(spark, tables_dir)
-    stored = _stored_model(spark, rows, model_dir)
-    return rain_model.weights(spark, stored, rows.where(~F.col("is_eval")))
+    return rain_model.weights(_stored_model(spark, tables_dir, model_dir))
 
 
 def training_info(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Loss per solver iteration of the stored (exact) model: one row."""
+    """Loss per solver iteration of the stored model: one row, as its solver is exact."""
     rows = _split_rows(spark, tables_dir)
-    stored = _stored_model(spark, rows, model_dir)
-    return rain_model.loss_curve(spark, stored, rows.where(~F.col("is_eval")))
+    stored = _stored_model(spark, tables_dir, model_dir, rows)
+    quality = rain_model.fit_quality(stored, rows.where(~F.col("is_eval")))
+    return quality.select(F.lit(0).alias("iteration"), F.col("train_mse").alias("loss"))
 
 
 def predict_scenarios(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every scenario with the stored model; rows that cannot be scored
     are flagged, never dropped."""
-    rows = _split_rows(spark, tables_dir)
-    stored = _stored_model(spark, rows, model_dir)
-    scenarios = read_table(spark, tables_dir, "scenarios")
-    return rain_model.predict(spark, stored, scenarios, "scenario_id")
+    stored = _stored_model(spark, tables_dir, model_dir)
+    return rain_model.predict(stored, read_table(spark, tables_dir, "scenarios"), "scenario_id")
 
 
 def train_precip_model_lbfgs(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the regression with L-BFGS, store it, and return its loss curve."""
-    rows = _split_rows(spark, tables_dir)
-    train = rows.where(~F.col("is_eval"))
-    fitted = rain_model.fit_lbfgs(train)
-    rain_model.save(fitted, f"{model_dir or job_dir(spark, 'model_lbfgs')}/precip_model_lbfgs")
-    return rain_model.loss_curve(spark, fitted, train)
+    train = _split_rows(spark, tables_dir).where(~F.col("is_eval"))
+    fitted, losses = rain_model.fit(train, solver="l-bfgs")
+    rain_model.save(fitted, _path(spark, model_dir, "precip_model_lbfgs"))
+    return rain_model.loss_curve(spark, losses)
 
 
 TRAINING_SET_SQL = ENRICHED_DAYS_SQL + """

@@ -6,7 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rainpanel.operators import model as rain_model
 from rainpanel.plans import model as jobs
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -126,3 +128,26 @@ def test_lbfgs_curve_reaches_exact_error(spark, sf001, exact, scratch):
     mse = float(np.mean(resid ** 2))
     assert losses[-1] == pytest.approx(mse, rel=1e-4)
     assert max(losses[1:]) <= losses[0]
+
+
+def test_more_locations_than_a_solver_takes_columns(spark, scratch):
+    """6,000 made-up locations whose rain follows known weights and effects."""
+    n = F.col("id")
+    rows = spark.range(60_000).select(
+        (n % 6000).alias("location_id"), ((n + n / 6000) % 12 + 1).cast("int").alias("obs_month"),
+        F.when(n % 7 < 2, "El Nino").when(n % 7 < 4, "La Nina").otherwise("Neutral").alias("phase"),
+        ((n * 7 % 31) / 10.0).alias("anomaly"), (n * 13 % 37).cast("double").alias("temp_max"),
+        (n * 5 % 23).cast("double").alias("temp_min"))
+    rain = (F.col("location_id") * 0.01 + F.col("obs_month") * 0.5 - F.col("anomaly") + F.col("temp_max") * 0.2
+            + F.when(F.col("phase") == "La Nina", 3.0).otherwise(0.0))
+    rows = rows.withColumn("precip_mm", rain)
+    fitted, _ = rain_model.fit(rows)
+    rain_model.save(fitted, scratch)
+    stored = rain_model.load(spark, scratch)
+    worst = rain_model.score(stored, rows).agg(F.max(F.abs(F.col("prediction") - F.col("precip_mm")))).first()[0]
+    assert worst < 1e-8
+    weights = {(r["feature"], r["category"]): r["weight"] for r in rain_model.weights(stored).collect()}
+    assert len(weights) == 4 + 2 + 6000
+    assert weights["intercept", None] == pytest.approx(59.99, abs=1e-8)
+    assert weights["location_id", "0"] == pytest.approx(-59.99, abs=1e-8)
+    assert weights["phase", "La Nina"] == pytest.approx(3.0, abs=1e-8)
