@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +21,7 @@ import numpy as np
 PIECES = re.compile(r"\s*\S+|\s+").findall
 #: White space to Python's patterns, but not to the tokenizer's.
 SEPARATORS = re.compile("[\x1c-\x1f]").search
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_500_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -45,6 +47,8 @@ class Encoder:
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        if self.dtype.itemsize == 2 and sys.byteorder == "little":
+            return [array("H", x.ids).tobytes() for x in found]  # faster than numpy for short ones
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
     def pieces(self, text: str) -> list[str]:
