@@ -11,8 +11,8 @@ Jaccard similarity of 0.75 or more, and groups are what links connect.
    Sets of up to 42 shingles also file themselves under their smallest quarter of hashes, where
    similar ones cannot miss each other; a set of up to 31 needs no band.
 3. Bands with the same members are one, and their sets are joined by signature trees in one
-   task.  Bands of more than ``MOST_SETS`` sets are dealt out as pairs of blocks, so that any
-   number of them can be joined.
+   task.  Bands of more than ``MOST_SETS`` sets are dealt out as blocks and pairs of blocks, so
+   that any number of them can be joined.
 4. Links are connected into groups by joins.
 
 A null text, or one without words, has an empty set and is linked with nothing.  Rows with
@@ -144,15 +144,14 @@ def groups(docs: DataFrame) -> DataFrame:
     memberships = cut_lineage(meets.groupBy("name").agg(F.collect_list(F.struct("meet", "n")).alias("groups")))
     blocks = F.ceil(F.col("g.n") / MOST_SETS).cast("int")
     own = F.pmod(F.col("name"), blocks).cast("int")
-    others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), blocks - 1), lambda i: i != own))
+    every = F.sequence(F.lit(0), blocks - 1)  # with its own, where sets of one block meet
     live = memberships.join(sets, "name").select("name", "groups", "at")
     joined = (
         live.join(texts, "at")
         .select("name", "groups", "text")
         .mapInArrow(_shingles, "name long, groups array<struct<meet: long, n: long>>, shingles array<long>")
         .select("name", "shingles", F.explode("groups").alias("g"))
-        .select("name", "shingles", "g.meet", own.alias("own"), F.explode(others).alias("to"))
+        .select("name", "shingles", "g.meet", own.alias("own"), F.explode(every).alias("to"))
         .select("name", "shingles", "meet", "own", F.least("own", "to").alias("block"),
                 F.greatest("own", "to").alias("other"))
         .repartition("meet", "block", "other").sortWithinPartitions("meet", "block", "other")

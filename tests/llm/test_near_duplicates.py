@@ -30,6 +30,15 @@ def test_large_bands_are_joined_in_blocks(docs, texts, monkeypatch):
     assert Counter(map(tuple, found.collect())) == Counter(expected_groups(texts)[0])
 
 
+def test_similar_sets_of_one_block_are_linked(spark, monkeypatch):
+    """Short texts that begin alike share one large band; each is similar only to its longer twin."""
+    monkeypatch.setattr(near_duplicates, "MOST_SETS", 20)
+    short = [f"some short words come first x{i} y{i}" for i in range(40)]
+    texts = list(enumerate(short + [f"{text} z{i}" for i, text in enumerate(short)]))
+    found = near_duplicates.groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {row["doc_id"]: row["component_id"] for row in found.collect()} == {n: n % 40 for n, _ in texts}
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     _, group, sets = expected_groups(texts)
     n = len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
