@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,14 +22,14 @@ from rainpanel.llm.tokenizing import Encoder, encoder
 
 #: Pieces in a leaf when the tree is built.
 LEAF = 32
-#: What is replaced in texts before training: its name, signs that only texts with it hold, and
-#: its pattern.  Numbers have no such sign, but a pattern that starts with one is found fast.
+#: What is replaced in texts before training: its name, signs that only texts with it hold (in
+#: any case), and its pattern.  Numbers have no such sign, but a pattern that starts with one is
+#: found fast, so what may not stand before a number is tested after its first character.
 PERSONAL = (
     ("email", ("@",), r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
-    ("secret", ("passw", "Passw", "PASSW", "secret", "Secret", "SECRET", "token", "Token", "TOKEN", "api_key", "API_KEY"),
-     r"(?i:password|passwd|secret|token|api_key)\s*[=:]\s*\S+"),
-    ("address", ("",), r"\d{1,3}(?:\.\d{1,3}){3}(?!\d)"),
-    ("phone", ("",), r"[+\d]\d[\d ()-]{6,}\d(?!\w)"),
+    ("secret", ("passw", "secret", "token", "_key"), r"(?i:password|passwd|secret|token|api_key)\s*[=:]\s*\S+"),
+    ("address", ("",), r"\d(?<!\w.)\d{0,2}(?:\.\d{1,3}){3}\b"),
+    ("phone", ("",), r"[+\d](?<![\w.].)(?:(?<!\+)[\d ()-]|\d)[\d ()-]{6,}\d(?!\.?\w)"),
 )
 _PERSONAL = [(name, signs, re.compile(pattern)) for name, signs, pattern in PERSONAL]
 RESULT = "n_tokens long, n_edits long, n_encoded long, n_tokens_after long"
@@ -122,14 +123,17 @@ class CountedText:
 
 def redactions(text: str) -> Iterator[tuple[int, int, str]]:
     """Edits that replace personal data and secrets by their kind, in order; of two that overlap,
-    the one that starts first."""
-    found = sorted((match.start(), match.end(), f"<{name}>") for name, signs, pattern in _PERSONAL
-                   if any(sign in text for sign in signs) for match in pattern.finditer(text))
-    place = 0
-    for edit in found:
-        if edit[0] >= place:
-            yield edit
-            place = edit[1]
+    the one that starts first, and what the other still finds after it."""
+    folded, place = text.casefold(), 0
+    waiting = [(-1, i, -1) for i, (_, signs, _) in enumerate(_PERSONAL) if any(sign in folded for sign in signs)]
+    while waiting:
+        start, i, end = heappop(waiting)
+        name, _, pattern = _PERSONAL[i]
+        if start >= place:
+            yield start, end, f"<{name}>"
+            place = end
+        if found := pattern.search(text, place):
+            heappush(waiting, (found.start(), i, found.end()))
 
 
 def counts(tokenizer: str, edits: Callable[[str], Iterable[tuple[int, int, str]]] = redactions) -> Column:

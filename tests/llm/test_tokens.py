@@ -49,6 +49,20 @@ def test_edits_keep_the_count(texts, encode):
             assert counted.text == text and counted.n_tokens == len(whole(encode, text))
 
 
+@pytest.mark.parametrize("text, clean", [
+    # All secrets, numbers and addresses here are made up for the test.
+    ("Api_Key=made-up", "<secret>"), ("PassWord: made-up", "<secret>"), ("pa\u017fsword: made-up", "<secret>"),
+    ("0.12345678901", None), ("AB123456789", None), ("v1.2.3.4", None), ("12345678901.5", None),
+    ("at 10.0.0.1, or 1-800-555-0100.", "at <address>, or <phone>."), ("+44 20 7946 0000", "<phone>"),
+    ("token: 123 456 789 0123", "<secret> <phone>"),
+])
+def test_what_is_redacted(text, clean):
+    found = text
+    for start, end, new in reversed(list(token_counts.redactions(text))):
+        found = found[:start] + new + found[end:]
+    assert found == (clean or text)
+
+
 def test_counts_around_redaction(spark, encode):
     text = "Write to someone@example.org, password: made-up-for-this-test now"
     clean = "Write to <email>, <secret> now"
