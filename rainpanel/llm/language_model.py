@@ -5,10 +5,10 @@ The ``NET`` most frequent words are symbols of the recurrent model; all others s
 symbol, after which the word itself has its add-one share of their counts.  So every text has a
 probability, whatever its words.
 
-Training runs in rounds.  In each, every task carries the model through a run of words from
-each of its training documents, and the tasks' weights are averaged by their words in a tree of
-partial sums.  The longer a document, the longer its run, so the model sees more as the
-collection grows.  Scoring carries the state through each whole text.
+Training runs in rounds, and each training document has its turn in one of them.  In a round,
+every task carries the model through all words of its documents, and the tasks' weights are
+averaged by their words in a tree of partial sums.  Scoring carries the state through each whole
+text as well.
 
 Counts of the ``KNOWN`` most frequent words, a few megabytes, go to all tasks.  Counts of the
 rest are joined to the documents by word.
@@ -27,14 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainpanel.llm import recurrent
-from rainpanel.llm.words import mixed, stretches, word_hashes
+from rainpanel.llm.words import stretches, word_hashes
 from rainpanel.session import job_dir
 
 NET = 8192
 KNOWN = 400_000
 ROUNDS = 2
-#: A document trains the model with one in so many of its words in each round, and at least so many.
-RUN, LEAST = 96, 16
 #: Names of the end of a text and of all words outside the net; hashes of words are no smaller.
 END, OTHER = 1, 0
 #: Tokens counted, trained on or scored together in a task.
@@ -92,16 +90,6 @@ class Lexicon:
         return np.where(same, self.symbols[at], self.other), np.where(same, self.known[at], 0)
 
 
-def _runs(bounds: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of one run of tokens from each text, and where each run starts among them."""
-    sizes = np.diff(bounds)
-    length = np.minimum(sizes, np.maximum(LEAST, sizes // RUN))
-    drawn = mixed(np.arange(len(sizes), dtype="u8") * np.uint64(ROUNDS) + np.uint64(turn + 1))
-    begin = bounds[:-1] + (drawn % (sizes - length + 1).astype("u8")).astype("i8")
-    edges = np.concatenate([[0], np.cumsum(length)])
-    return np.arange(edges[-1]) + np.repeat(begin - edges[:-1], length), edges
-
-
 def _packed(weights: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([value.ravel() for value in weights.values()])
 
@@ -119,21 +107,23 @@ def train(docs: DataFrame, lexicon) -> dict[str, np.ndarray]:
     for turn in range(ROUNDS):
         sent = spark.sparkContext.broadcast(weights)
 
-        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, sent=sent) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             known, trainer, n = lexicon.value, None, 0
             for _, tokens, bounds in _tokens(batches):
                 trainer = trainer or recurrent.Trainer(sent.value, known.starts)
-                places, edges = _runs(bounds, turn)
-                trainer.learn(known.find(tokens[places])[0], edges, known.end)
-                n += len(places)
+                trainer.learn(known.find(tokens)[0], bounds, known.end)
+                n += len(tokens)
             if trainer:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([(_packed(trainer.weights) * np.float32(n)).tobytes()]), pa.array([n])], ["weights", "n"])
 
-        learned = docs.mapInArrow(learn, "weights binary, n long").rdd.map(
+        own = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn)
+        learned = own.mapInArrow(learn, "weights binary, n long").rdd.map(
             lambda row: (np.frombuffer(row["weights"], "f4"), row["n"]))
-        total, n = learned.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=3)
-        weights = _unpacked(total / n, weights)
+        add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+        total, n = learned.treeAggregate((np.float32(0), 0), add, add, depth=3)
+        if n:  # a small collection can leave a round without documents
+            weights = _unpacked(total / n, weights)
     return weights
 
 

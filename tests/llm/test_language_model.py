@@ -43,6 +43,19 @@ def test_training_learns_an_order():
     assert recurrent.log_probabilities(texts, bounds, 0, starts, trainer.weights).sum() > 0.3 * before
 
 
+def test_training_covers_whole_documents(spark):
+    """An order of words that takes many steps to learn is known after a few long documents."""
+    rows = [(i, " ".join(["up", "down", "left", "right"] * 1000)) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for row in language_model.score(docs, F.lit(True)).collect():
+        assert row["score"] > 0.3 * row["unigram"]
+
+
+def test_one_training_document(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    assert language_model.score(docs, F.lit(True)).first()["score"] < 0
+
+
 def test_empty_table(docs):
     assert language_model.score(docs.limit(0), F.lit(True)).count() == 0
     assert language_model.score(docs.limit(9), F.lit(False)).count() == 9
