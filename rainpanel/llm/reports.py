@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainpanel.llm import decontaminate, language_model, mixing, near_duplicates
+from rainpanel.llm import decontaminate, divergence, language_model, merkle_manifest, mixing, near_duplicates
 from rainpanel.llm import quality_classifier, quality_rules, repeated_passages, token_counts
-from rainpanel.llm import token_files, toxicity
+from rainpanel.llm import secrets, token_files, toxicity
 from rainpanel.llm.tokenizing import default_tokenizer
 from rainpanel.session import cut_lineage, job_dir
 from rainpanel.sources.tables import table_path
@@ -104,3 +104,38 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, ~_held_out(7, 2)).select(
         "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         F.col("unigram").alias("base_score"), "score")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of each document: how many of the common kinds, a checksum of those, and all."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secrets.spans().alias("found"))
+    common = [rule.kind for rule in secrets.COMMON]
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in common],
+        F.sha2(written(F.filter("found", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+        written("found").alias("spans"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in the words they use, and by which words."""
+    return divergence.audit(_table(spark, tables_dir, "documents"))
+
+
+def tamper_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in the manifest, checked against a copy of the table in which half the
+    documents have lost their line breaks."""
+    docs = _table(spark, tables_dir, "documents")
+    field = {name: F.col(name) for name in merkle_manifest.FIELDS}
+    own = merkle_manifest.leaf(*field.values())
+    copied = merkle_manifest.leaf(*(field | {"text": F.translate("text", "\n", "")}).values())
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.col("text").contains("\n")
+    leaves = docs.select("doc_id", "source", own.alias("own"), F.when(altered, copied).alias("copied"))
+    seen = leaves.withColumn("seen", F.coalesce("copied", "own"))
+    proved = merkle_manifest.manifest(seen, digest="own", keep=("seen",))
+    checked = proved.withColumn("folded_root", merkle_manifest.folded(F.col("seen"), F.col("proof")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
