@@ -16,13 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainpanel.functions import exact, month_start, round2
 from rainpanel.operators.enrich import enrich_current
-from rainpanel.operators.merge import PARTITION, read_current, replace_months, upsert_latest
+from rainpanel.operators.merge import upsert_latest
 from rainpanel.schemas import ENRICHED_COLUMNS
+from rainpanel.sources.published import PARTITION, read_months, replace_months
 
 MonthlyPartial = Callable[[DataFrame], DataFrame]
 
@@ -53,13 +54,11 @@ def apply_readings(batch: DataFrame, tables: PanelTables, index: DataFrame | Non
     months = upsert_latest(batch, tables.current)
     if not months or index is None:
         return months
-    days = read_current(spark, tables.current, months).drop(PARTITION)
+    days = read_months(spark, tables.current, months).drop(PARTITION)
     enriched = enrich_current(days, index).withColumn(PARTITION, month_start("obs_date"))
     replace_months(spark, enriched, tables.enriched, months)
     if partials:
-        fresh = read_current(spark, tables.enriched, months)
-        if fresh is None:  # the first batch kept no day at all
-            fresh = enriched.limit(0)
+        fresh = read_months(spark, tables.enriched, months)
         for name, build in partials.items():
             replace_months(spark, build(fresh), tables.partial(name), months, small=True)
     return months
@@ -67,7 +66,7 @@ def apply_readings(batch: DataFrame, tables: PanelTables, index: DataFrame | Non
 
 def read_enriched(spark, tables: PanelTables) -> DataFrame:
     """The maintained enriched panel in its usual column order."""
-    return spark.read.parquet(tables.enriched).select(*ENRICHED_COLUMNS)
+    return read_months(spark, tables.enriched).select(*ENRICHED_COLUMNS)
 
 
 # ---- partials per month, and how they fold into the final report
@@ -80,6 +79,25 @@ def fold_phase_counts(partial: DataFrame) -> DataFrame:
     return partial.groupBy("phase").agg(F.sum("n").cast("long").alias("n_days"))
 
 
+def rain_value_partial(enriched: DataFrame) -> DataFrame:
+    """Days per rain value: enough to count those above any mean, however it moves."""
+    return enriched.groupBy(PARTITION, "location_id", "precip_mm").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fold_days_above_mean(partial: DataFrame) -> DataFrame:
+    """Per location, the days with more rain than its own mean; none of them leaves no row.
+
+    The window runs over the distinct rain values of a location, not over its days.
+    """
+    values = partial.groupBy("location_id", "precip_mm").agg(F.sum("n").alias("_n"))
+    location = Window.partitionBy("location_id")
+    total = F.sum(exact("precip_mm") * F.col("_n")).over(location)
+    mean = total.cast("decimal(38,13)") / F.sum("_n").over(location)
+    above = values.withColumn("_mean", mean).where(exact("precip_mm") > F.col("_mean"))
+    return above.groupBy("location_id").agg(F.sum("_n").cast("long").alias("n_days")).orderBy(
+        F.desc("n_days"), "location_id")
+
+
 def annual_total_partial(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(PARTITION, "location_id", F.year("obs_date").alias("obs_year")).agg(
         F.sum(exact("precip_mm")).alias("total"))

@@ -1,29 +1,21 @@
 """Upsert newer versions into a current table of one row per key.
 
-Plain Parquet has no MERGE, so the table is partitioned by the month of its
-date and merged copy-on-write, one month partition at a time: the months a
-batch touches are read (partition-pruned), combined with the batch, reduced to
-the newest version per key, staged in the shared folder and then swapped in
-with a dynamic partition overwrite.  Months the batch does not touch are never
-read or written.  The merge is idempotent: re-applying a batch, or applying
-one whose versions are older than the stored ones, changes nothing, so a job
-that dies midway can simply be rerun.
+Plain Parquet has no MERGE, so the table is partitioned by the month of its date and merged
+copy-on-write, one month at a time: the months that receive something newer are read, combined
+with the batch, reduced to the newest version per key and written to a new folder, which then
+takes their place in one step.  Other months are never read or written.  The merge is idempotent:
+re-applying a batch, or applying one whose versions are older than the stored ones, changes
+nothing, and a job that dies at any moment leaves every stored row and can simply be rerun.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainpanel.functions import month_start
 from rainpanel.operators.versions import DAY_KEY, latest_versions
-from rainpanel.session import path_exists, remove_own_dir, shared_dir
-
-PARTITION = "month_start"
+from rainpanel.sources.published import PARTITION, read_months, replace_months
 
 
 def touched_months(rows: DataFrame) -> list:
@@ -31,65 +23,6 @@ def touched_months(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(PARTITION).distinct().collect()]
 
 
-def read_current(spark: SparkSession, path: str, months: list | None = None) -> DataFrame | None:
-    """The current table, pruned to ``months`` when given; None before the first write."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None  # created by a write that had no rows: nothing stored yet
-    if months is not None:
-        df = df.where(F.col(PARTITION).isin(months))
-    return df
-
-
-def months_in(df: DataFrame) -> set:
-    """Months present in a ``month_start``-partitioned dataset, from its file
-    listing (no Spark job): one folder per month."""
-    months = set()
-    for f in df.inputFiles():
-        for part in f.split("/"):
-            if part.startswith(f"{PARTITION}="):
-                months.add(dt.date.fromisoformat(part.split("=", 1)[1]))
-    return months
-
-
-def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list | None = None,
-                   small: bool = False) -> None:
-    """Stage ``rows`` then swap them in for the month partitions they cover.
-
-    Staging cuts the lineage to the table being replaced, so the overwrite
-    never reads the files it deletes.  Months listed in ``months`` that hold
-    no rows any more are emptied with a single-partition overwrite.  Rows are
-    range-partitioned on (month, location, day) so a large month is split
-    over several sorted files; ``small`` tables (report partials) take one
-    file per month instead.
-    """
-    if small:
-        laid_out = rows.repartition(PARTITION)
-    else:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
-        laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    if not path_exists(spark, path):
-        # Nothing is read from the target yet, so no staged copy is needed.
-        laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return
-    staging = f"{shared_dir(spark)}/rainpanel/staging/{uuid.uuid4().hex}"
-    laid_out.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    staged = spark.read.schema(laid_out.schema).parquet(staging)  # readable even with no rows
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
-    if months:
-        present = months_in(staged)
-        empty = staged.drop(PARTITION).limit(0)
-        for month in months:
-            if month not in present and path_exists(spark, f"{path}/{PARTITION}={month.isoformat()}"):
-                empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={month.isoformat()}")
-    remove_own_dir(spark, staging)
-
-
 def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
                   key: tuple[str, ...] = DAY_KEY) -> list:
     """Merge ``batch`` into the current table at ``path``; returns every month
@@ -109,7 +42,7 @@ def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
     if not months:
         return months
     incoming = latest_versions(batch, key, version_col)
-    current = read_current(spark, path, months)
+    current = read_months(spark, path, months)
     if current is None:
         replace_months(spark, incoming, path)
         return months

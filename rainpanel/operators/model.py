@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rainpanel.functions import held_out, is_missing
 from rainpanel.operators.ordering import with_position
-from rainpanel.session import path_exists
+from rainpanel.sources.published import new_folder, publish, published
 
 LABEL = "precip_mm"
 NUMERIC_FEATURES = ["obs_month", "anomaly", "temp_max", "temp_min"]
@@ -87,24 +87,20 @@ def fit(train: DataFrame, solver: str = "normal", max_iter: int = 500,
 
 
 def save(model: RainModel, path: str) -> None:
-    """Store the model, replacing the previous one at ``path``; the effects come first, so a
-    model with its other weights is whole."""
+    """Store the model in a new folder, then let it replace the previous one at ``path`` in one step."""
     spark = model.effects.sparkSession
-    weights = [("numeric", name, weight) for name, weight in model.numeric.items()]
-    weights += [("phase", phase, weight) for phase, weight in model.phases.items()]
-    model.effects.write.mode("overwrite").parquet(f"{path}/effects")
-    table = spark.createDataFrame(weights, "kind string, name string, weight double")
-    table.coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
+    folder = new_folder()
+    model.effects.write.parquet(f"{path}/{folder}/effects")
+    publish(spark, path, {"folder": folder, "numeric": model.numeric, "phases": model.phases})
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/weights/_SUCCESS")
+    return published(spark, path) is not None
 
 
 def load(spark: SparkSession, path: str) -> RainModel:
-    rows = spark.read.parquet(f"{path}/weights").collect()
-    of = lambda kind: {row["name"]: row["weight"] for row in rows if row["kind"] == kind}
-    return RainModel(of("numeric"), of("phase"), spark.read.parquet(f"{path}/effects"))
+    stored = published(spark, path)
+    return RainModel(stored["numeric"], stored["phases"], spark.read.parquet(f"{path}/{stored['folder']}/effects"))
 
 
 def _phase_weight(model: RainModel) -> Column:

@@ -1,11 +1,11 @@
 """Rebuild the enriched panel incrementally from the daily log, in landing batches.
 
-A landing batch is every row whose ``ingested_at`` falls on one UTC calendar
-day; batches are applied oldest first.  Several consecutive batches may be
-applied in one commit (merging by newest version makes that equal to applying
-them one by one).  After each commit its landing days are recorded in a
-ledger; a restarted job skips recorded days, so no batch is applied twice,
-and a commit cut short is simply applied again.
+A landing batch is every row whose ``ingested_at`` falls on one UTC calendar day; batches are
+applied oldest first.  Several consecutive batches may be applied in one commit (merging by
+newest version makes that equal to applying them one by one).  After each commit a ledger
+records the latest ``ingested_at`` applied and how many rows bore it.  A restarted job goes on
+from that instant, so rows that landed later on a day already begun are not missed, and a commit
+cut short is simply applied again.
 """
 
 from __future__ import annotations
@@ -30,10 +30,19 @@ def landing_days(readings: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in days.collect())
 
 
-def recorded_days(spark: SparkSession, ledger: str) -> set[dt.date]:
+def applied_until(spark: SparkSession, ledger: str) -> tuple[int | None, int]:
+    """The latest landing time applied so far, in microseconds, and the number of rows that bore it."""
     if not path_exists(spark, ledger):
-        return set()
-    return {r[0] for r in spark.read.parquet(ledger).select("landing_day").collect()}
+        return None, 0
+    last = spark.read.parquet(ledger).agg(F.max(F.struct("latest", "n_latest")).alias("last")).first()["last"]
+    return tuple(last) if last else (None, 0)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row: the latest landing time of ``rows`` and how many bear it."""
+    newest = rows.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n"))
+    return newest.agg(F.max(F.struct("ingested_at", "n")).alias("l")).select(
+        F.unix_micros("l.ingested_at").alias("latest"), F.col("l.n").alias("n_latest"))
 
 
 def run_incremental_enrich(spark: SparkSession, readings: DataFrame, index: DataFrame, root: str,
@@ -42,14 +51,17 @@ def run_incremental_enrich(spark: SparkSession, readings: DataFrame, index: Data
     """Apply pending landing batches to the panel under ``root``; returns the
     number of commits made.  ``max_commits`` stops the job early.
 
-    Commits go oldest first, so recorded days always precede pending ones and
-    each commit is one contiguous range of landing time, which the Parquet
+    Commits go oldest first, so each is one contiguous range of landing time, which the Parquet
     scan can skip to by its row-group statistics.
     """
     tables = PanelTables(root)
     ledger = f"{root}/_ledger"
-    done = recorded_days(spark, ledger)
-    pending = [d for d in landing_days(readings) if d not in done]
+    latest, n_latest = applied_until(spark, ledger)
+    if latest is not None:
+        readings = readings.where(F.unix_micros("ingested_at") >= latest)
+        if tuple(_latest(readings).first()) == (latest, n_latest):
+            return 0
+    pending = landing_days(readings)
     commits = 0
     for start in range(0, len(pending), days_per_commit):
         if max_commits is not None and commits >= max_commits:
@@ -59,9 +71,10 @@ def run_incremental_enrich(spark: SparkSession, readings: DataFrame, index: Data
             (F.col("ingested_at") >= utc_instant(chunk[0]))
             & (F.col("ingested_at") < utc_instant(chunk[-1] + dt.timedelta(days=1)))
         )
+        # Read before the batch is applied: a row that lands meanwhile then counts as pending.
+        until = spark.createDataFrame([tuple(_latest(batch).first())], "latest long, n_latest long")
         apply_readings(batch, tables, index)
-        record = spark.createDataFrame([(d,) for d in chunk], "landing_day date")
-        record.coalesce(1).write.mode("append").parquet(ledger)
+        until.coalesce(1).write.mode("append").parquet(ledger)
         commits += 1
     return commits
 

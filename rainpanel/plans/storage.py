@@ -17,6 +17,7 @@ from rainpanel.plans.panel import ENRICHED_DAYS_SQL, enriched_days
 from rainpanel.schemas import DAILY_READINGS_COLUMNS
 from rainpanel.session import job_dir
 from rainpanel.sources import layouts
+from rainpanel.sources.published import read_months
 from rainpanel.sources.tables import read_table
 from rainpanel.functions import utc_instant
 
@@ -70,7 +71,7 @@ def upsert_current_readings(spark: SparkSession, tables_dir: str, out_dir: str |
     readings = read_table(spark, tables_dir, "daily_readings")
     upsert_latest(readings, path)
     upsert_latest(readings, path)
-    return spark.read.parquet(path).select(*DAILY_READINGS_COLUMNS)
+    return read_months(spark, path).select(*DAILY_READINGS_COLUMNS)
 
 
 BUILD_ENRICHED_SQL = ENRICHED_DAYS_SQL + "SELECT * FROM enriched"

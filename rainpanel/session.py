@@ -45,12 +45,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(jvm_path).toString()
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this process created earlier in the same run (staging)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/rainpanel/{job}/{uuid.uuid4().hex}"

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainpanel.operators import incremental
 from rainpanel.operators.incremental import MonthlyPartial, PanelTables, apply_readings
-from rainpanel.operators.merge import PARTITION, months_in
 from rainpanel.schemas import DAILY_READINGS, DAILY_READINGS_COLUMNS, ENRICHED_COLUMNS
+from rainpanel.sources.published import months_in, read_months
 
 
 def readings_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -44,40 +44,39 @@ def run_until_caught_up(spark: SparkSession, source_dir: str, tables: PanelTable
 
 def current_readings(spark: SparkSession, tables: PanelTables) -> DataFrame:
     """The current table: newest landed version of each location-day."""
-    return spark.read.parquet(tables.current).select(*DAILY_READINGS_COLUMNS)
+    return read_months(spark, tables.current).select(*DAILY_READINGS_COLUMNS)
 
 
 # Report partials kept by the streamed reports, and their final form.
 PHASE_COUNTS = {"phase_counts": incremental.phase_count_partial}
 ANNUAL_TOTALS = {"annual_totals": incremental.annual_total_partial}
 PRECIP_STATS = {"precip_stats": incremental.precip_stats_partial}
+RAIN_VALUES = {"rain_values": incremental.rain_value_partial}
 
 
 def phase_counts(spark: SparkSession, tables: PanelTables) -> DataFrame:
-    return incremental.fold_phase_counts(spark.read.parquet(tables.partial("phase_counts")))
+    return incremental.fold_phase_counts(read_months(spark, tables.partial("phase_counts")))
 
 
 def annual_totals(spark: SparkSession, tables: PanelTables) -> DataFrame:
-    return incremental.fold_annual_totals(spark.read.parquet(tables.partial("annual_totals")))
+    return incremental.fold_annual_totals(read_months(spark, tables.partial("annual_totals")))
 
 
 def location_precip_stats(spark: SparkSession, tables: PanelTables) -> DataFrame:
-    return incremental.fold_precip_stats(spark.read.parquet(tables.partial("precip_stats")))
+    return incremental.fold_precip_stats(read_months(spark, tables.partial("precip_stats")))
+
+
+def days_above_location_mean(spark: SparkSession, tables: PanelTables) -> DataFrame:
+    return incremental.fold_days_above_mean(read_months(spark, tables.partial("rain_values")))
 
 
 def latest_status(spark: SparkSession, tables: PanelTables) -> DataFrame:
     """Status of every location on the newest date of the maintained panel.
 
-    The newest date lies in the newest month folder, found from the file
-    listing, so only that month is read, however long the panel grows.
+    The newest date lies in the newest month, so only that one is read, however long the panel
+    grows; months without days are not listed.
     """
-    panel = spark.read.parquet(tables.enriched)
-    month_rows = panel.limit(0)
-    newest = None
-    for month in sorted(months_in(panel), reverse=True):  # a month emptied by revisions is skipped
-        month_rows = panel.where(F.col(PARTITION) == F.lit(month))
-        newest = month_rows.agg(F.max("obs_date")).first()[0]
-        if newest is not None:
-            break
-    latest = month_rows.select(*ENRICHED_COLUMNS).where(F.col("obs_date") == F.lit(newest))
+    panel = read_months(spark, tables.enriched, sorted(months_in(spark, tables.enriched))[-1:])
+    newest = panel.agg(F.max("obs_date")).first()[0]
+    latest = panel.select(*ENRICHED_COLUMNS).where(F.col("obs_date") == F.lit(newest))
     return latest.select("location_id", "city", "obs_date", "phase", "anomaly")

@@ -20,6 +20,7 @@ from rainpanel.operators import weather
 from rainpanel.operators.merge import upsert_latest
 from rainpanel.session import path_exists
 from rainpanel.schemas import WEATHER_RESPONSES
+from rainpanel.sources.published import read_months
 
 
 class ResponseTables:
@@ -69,7 +70,7 @@ def quarantined(spark: SparkSession, tables: ResponseTables) -> DataFrame:
 
 def staged_daily(spark: SparkSession, tables: ResponseTables) -> DataFrame:
     """The staged daily table as the stream has built it so far."""
-    current = spark.read.parquet(tables.candidates).select(
+    current = read_months(spark, tables.candidates).select(
         "location_id", "obs_date", "response_id", "precip_mm", "temp_max", "temp_min",
         "file_name", "latitude", "longitude")
     return weather.clean_newest(current)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainpanel.operators.merge import upsert_latest
 from rainpanel.plans import quality, storage
 from rainpanel.sources import layouts
+from rainpanel.sources.published import read_months
 from tests.conftest import assert_same_rows, rows_of
 
 
@@ -59,7 +60,7 @@ def test_upsert_keeps_newest_version_in_any_order(spark, sf001, scratch):
     upsert_latest(readings.where(F.col("ingested_at") >= cut), path)
     upsert_latest(readings.where(F.col("ingested_at") < cut), path)
     upsert_latest(readings, path)
-    table = spark.read.parquet(path).select(*readings.columns)
+    table = read_months(spark, path).select(*readings.columns)
     assert_same_rows(table, quality.CURRENT_READINGS_SQL, sf001)
 
 

@@ -13,6 +13,7 @@ from rainpanel.operators.enrich import enrich
 from rainpanel.operators.incremental import PanelTables
 from rainpanel.operators.versions import latest_versions
 from rainpanel.schemas import CLIMATE_INDEX, DAILY_READINGS
+from rainpanel.sources.published import read_months
 from rainpanel.streaming import readings as readings_stream
 from tests.conftest import rows_of
 
@@ -53,7 +54,7 @@ def test_replayed_batch_after_crash_changes_nothing(spark, scratch):
     everything = _rows(spark, [r for rows in files for r in rows])
     assert rows_of(readings_stream.current_readings(spark, tables)) == rows_of(latest_versions(everything))
     expected = enrich(everything, index)
-    assert rows_of(spark.read.parquet(tables.enriched).select(*expected.columns)) == rows_of(expected)
+    assert rows_of(read_months(spark, tables.enriched).select(*expected.columns)) == rows_of(expected)
     counts = {r.phase: r.n_days for r in readings_stream.phase_counts(spark, tables).collect()}
     assert counts == {r.phase: r["count"] for r in expected.groupBy("phase").count().collect()}
     # (1, d2) ends with a version lacking a temperature, so the day left the panel
@@ -120,3 +121,55 @@ def test_rerun_rewrites_nothing(spark, scratch):
     upsert_latest(log, path)
     upsert_latest(log.limit(1), path)
     assert listing() == before
+
+
+def test_rows_landing_later_on_an_applied_day_are_taken(spark, scratch):
+    from rainpanel.operators.incremental import read_enriched
+    from rainpanel.plans.incremental import run_incremental_enrich
+
+    index = spark.createDataFrame([("DJF", 2017, 27.0, 0.6)], CLIMATE_INDEX)
+    noon = [(1, dt.date(2017, 1, 5), 1.0, 30.0, 720)]
+    same_instant = [(2, dt.date(2017, 1, 6), 2.0, 30.0, 720)]
+    afternoon = [(1, dt.date(2017, 1, 7), 3.0, 30.0, 900), (1, dt.date(2017, 1, 5), 4.0, 30.0, 901)]
+    rows = []
+    for landed in (noon, same_instant, afternoon):
+        rows += landed
+        assert run_incremental_enrich(spark, _rows(spark, rows), index, f"{scratch}/a") == 1
+        assert run_incremental_enrich(spark, _rows(spark, rows), index, f"{scratch}/a") == 0
+        got = read_enriched(spark, PanelTables(f"{scratch}/a"))
+        assert rows_of(got) == rows_of(enrich(_rows(spark, rows), index))
+
+
+def test_a_stop_around_publishing_loses_no_row(spark, scratch, monkeypatch):
+    import pytest
+
+    from rainpanel.operators.merge import upsert_latest
+    from rainpanel.sources import published
+
+    path = f"{scratch}/current"
+    first = _rows(spark, [(1, dt.date(2017, 1, 5), 1.0, 30.0, 0), (1, dt.date(2017, 3, 5), 2.0, 30.0, 3)])
+    second = _rows(spark, [(1, dt.date(2017, 1, 6), 5.0, 30.0, 9), (1, dt.date(2017, 3, 5), 6.0, 30.0, 9)])
+    upsert_latest(first, path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    publish = published.publish
+    monkeypatch.setattr(published, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_latest(second, path)  # the new months are written, but not yet live
+    assert rows_of(read_months(spark, path).select(*first.columns)) == rows_of(first)
+
+    def publish_and_stop(*args):
+        publish(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(published, "publish", publish_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_latest(second, path)
+    expected = rows_of(latest_versions(first.unionByName(second)))
+    assert rows_of(read_months(spark, path).select(*first.columns)) == expected
+    monkeypatch.undo()
+    upsert_latest(second, path)
+    assert rows_of(read_months(spark, path).select(*first.columns)) == expected
+    assert len(published.replaced(spark, path)) == 2  # what the first stop left, and the months before it
