@@ -35,7 +35,8 @@ def index_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate_index.index_revisions(read_table(spark, tables_dir, "index_lines"))
 
 
-def _parsed_lines_sql(where: str = "") -> str:
+def parsed_lines_sql(where: str = "") -> str:
+    """Index lines parsed in SQL, as the relation ``parsed``."""
     return f"""
 WITH t AS (
     SELECT source_file, downloaded_at, line_no, regexp_extract_all(value, '\\S+') AS tk
@@ -69,12 +70,12 @@ parsed AS (
 
 
 # Parsed lines of every download.
-PARSE_INDEX_TEXT_SQL = _parsed_lines_sql() + """
+PARSE_INDEX_TEXT_SQL = parsed_lines_sql() + """
 SELECT source_file, line_no, season, season_year, mean_temp, anomaly, status FROM parsed
 """
 
 # Labelled seasons of the newest download.
-BUILD_CLIMATE_INDEX_SQL = _parsed_lines_sql(
+BUILD_CLIMATE_INDEX_SQL = parsed_lines_sql(
     "WHERE downloaded_at = (SELECT max(downloaded_at) FROM index_lines)"
 ) + """
 SELECT season, season_year, mean_temp, anomaly,
@@ -85,7 +86,7 @@ FROM parsed WHERE status = 'ok'
 """
 
 # Values that differ from the previous download holding the same season.
-INDEX_REVISIONS_SQL = _parsed_lines_sql() + """,
+INDEX_REVISIONS_SQL = parsed_lines_sql() + """,
 ordered AS (
     SELECT season, season_year, source_file, anomaly,
            lag(source_file) OVER w AS prev_file, lag(anomaly) OVER w AS prev_anomaly

@@ -29,6 +29,12 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_responses")
 
 
+def answers_of(spark: SparkSession, tables_dir: str, fresh: DataFrame | None) -> DataFrame:
+    """The landed answers, with those that ``fetch_weather`` has just returned, if any."""
+    landed = _responses(spark, tables_dir)
+    return landed if fresh is None else landed.unionByName(fresh.select(*landed.columns))
+
+
 def write_quarantine(responses: DataFrame, path: str) -> None:
     """Set rejected fetches aside with their reason."""
     write_parquet(weather.rejected_fetches(responses), path)
@@ -58,11 +64,7 @@ def land(spark: SparkSession, responses: DataFrame, root: str) -> None:
 
 def landed_summary(spark: SparkSession, root: str) -> DataFrame:
     """Identity, period and day count of the documents landed under ``root``."""
-    schema = WEATHER_RESPONSES.__class__(
-        [f for f in WEATHER_RESPONSES.fields if f.name != "location_id"]
-    )
-    docs = read_documents(spark, root, schema)
-    return weather.landing_summary(docs)
+    return weather.landing_summary(read_documents(spark, root, WEATHER_RESPONSES))
 
 
 def build_daily_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,12 +78,14 @@ def build_daily_weather(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, start: str = INGEST_START,
-               end: str = INGEST_END, out_dir: str | None = None) -> DataFrame:
+               end: str = INGEST_END, out_dir: str | None = None,
+               fresh: DataFrame | None = None) -> DataFrame:
     """Full refresh for ``[start, end]``: land documents, quarantine rejects,
     rewrite the staged daily table and the labelled index.  Only each day's
-    date counts toward the period, not the fetch's requested period."""
+    date counts toward the period, not the fetch's requested period.
+    ``fresh`` adds answers just returned by ``fetch_weather``."""
     out_dir = out_dir or job_dir(spark, "ingest")
-    responses = _responses(spark, tables_dir)
+    responses = answers_of(spark, tables_dir, fresh)
     land(spark, responses, f"{out_dir}/documents")
     write_quarantine(responses, f"{out_dir}/quarantine")
     write_staged_csv(weather.daily_weather(responses, start, end), f"{out_dir}/staged_daily")

@@ -11,16 +11,17 @@ through ``pyarrow.fs``, and a retried task rewrites the same paths.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainpanel.functions import city_from_file_name
 from rainpanel.schemas import DAILY_ARRAYS
+from rainpanel.session import qualified
 
 # Fields a weather document is read with; other fields are kept in the file
 # but not parsed.
@@ -55,14 +56,16 @@ def land_documents(docs: DataFrame, root: str, key: str = "location_id",
          .partitionBy(key).text(root))
 
 
-def _writer(root: str, folder_col: str, name_col: str, body_col: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path, for use in tasks, and the path inside it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
 
-        if "://" in root and not root.startswith("file://"):
-            filesystem, base = fs.FileSystem.from_uri(root)
-        else:
-            filesystem, base = fs.LocalFileSystem(), root.removeprefix("file://").removeprefix("file:")
+def _writer(uri: str, folder_col: str, name_col: str, body_col: str):
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = file_system(uri)
         for pdf in batches:
             out = []
             for folder, name, body in zip(pdf[folder_col], pdf[name_col], pdf[body_col]):
@@ -90,7 +93,7 @@ def write_named_documents(docs: DataFrame, root: str, folder_col: str, name_col:
         F.col(folder_col).cast("string").alias(folder_col), F.col(name_col).alias(name_col),
         document_json(body_columns).alias("_body"),
     )
-    manifest = text.mapInPandas(_writer(root, folder_col, name_col, "_body"), MANIFEST_SCHEMA)
+    manifest = text.mapInPandas(_writer(qualified(docs.sparkSession, root), folder_col, name_col, "_body"), MANIFEST_SCHEMA)
     manifest.write.mode("overwrite").parquet(f"{root}/_manifest")
     return docs.sparkSession.read.parquet(f"{root}/_manifest")
 

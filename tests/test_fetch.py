@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from rainpanel.sources.fetch import fetch_answers, weather_requests
+from rainpanel.sources.fetch import fetch_answers, recorded_answers, weather_requests
 
 
 def test_requests_answers_and_failures(spark, scratch):
@@ -35,3 +35,7 @@ def test_requests_answers_and_failures(spark, scratch):
     assert got[3]["status"] is None and "coordinates" in got[3]["error_body"]
     assert got[4]["status"] is None and "TimeoutError" in got[4]["error_body"]
     assert len({r["response_id"] for r in got.values()}) == 4
+    # every body is kept as it came, fields that are not parsed included
+    assert json.loads(got[1]["body"])["elevation"] == 30 and got[2]["body"] == "busy"
+    again = recorded_answers(spark, f"{scratch}/answers")
+    assert {r["location_id"]: r["body"] for r in again.collect()} == {i: r["body"] for i, r in got.items()}
