@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rainpanel.plans import incremental, index, ingest, model, panel, quality, storage
+from rainpanel.plans import climate, fetch, incremental, index, ingest, labels, model, panel, quality, refresh, storage
 
 JOBS = {
     name: getattr(module, name)
@@ -27,15 +27,21 @@ JOBS = {
                  "year_to_date_precip", "phase_transitions", "phase_episodes", "latest_status",
                  "latest_status_per_location", "phase_episode_summary", "dry_spells",
                  "phase_rain_anomaly"]),
-        (quality, ["profile_columns", "revision_counts", "approx_days_per_location", "season_keys"]),
+        (quality, ["profile_columns", "revision_counts", "approx_days_per_location", "season_keys",
+                   "reconcile_staged_days"]),
         (index, ["parse_index_text", "build_climate_index", "index_revisions"]),
         (ingest, ["quarantine_bad_documents", "build_daily_weather", "land_weather_documents",
                   "run_ingest"]),
         (storage, ["build_enriched", "write_optimized_table", "write_snapshot",
-                   "upsert_current_readings"]),
+                   "upsert_current_readings", "stored_panel_report"]),
         (model, ["training_set", "train_eval_split", "train_precip_model", "evaluate_precip_model",
-                 "model_weights", "training_info", "predict_scenarios", "train_precip_model_lbfgs"]),
+                 "model_weights", "training_info", "predict_scenarios", "train_precip_model_lbfgs",
+                 "cross_validate_years"]),
         (incremental, ["incremental_enrich_restart"]),
+        (refresh, ["refresh_panel"]),
+        (labels, ["relabel_after_index_update", "index_coverage_gaps"]),
+        (fetch, ["plan_backfill_requests"]),
+        (climate, ["rain_index_lag_correlation"]),
     ]
     for name in names
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,3 +81,28 @@ def season_keys(log: DataFrame) -> DataFrame:
         file_name_for_city("city").alias("file_name"),
         F.abs(F.col("temp_max") - F.col("temp_min")).alias("abs_temp_gap"),
     )
+
+
+MEASURES = ("precip_mm", "temp_max", "temp_min")
+
+
+def compare_days(staged: DataFrame, raw: DataFrame) -> DataFrame:
+    """All days of either side: location_id, obs_date, both sides' measures (``staged_...`` and
+    ``raw_...``), and whether each side has the day.  Both have one row per location and day."""
+    side = lambda days, name: days.select(
+        "location_id", "obs_date", *[F.col(m).alias(f"{name}_{m}") for m in MEASURES], F.lit(True).alias(f"in_{name}"))
+    joined = side(staged, "staged").join(side(raw, "raw"), ["location_id", "obs_date"], "full")
+    return joined.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("in_staged", "in_raw")})
+
+
+def differs(measure: str) -> Column:
+    """Whether the two sides of a matched day disagree on ``measure``."""
+    return F.col("in_staged") & F.col("in_raw") & (F.col(f"staged_{measure}") != F.col(f"raw_{measure}"))
+
+
+def reconciliation(compared: DataFrame) -> DataFrame:
+    """Matched, differing and unmatched days per location."""
+    return compared.groupBy("location_id").agg(
+        F.count_if(F.col("in_staged") & F.col("in_raw")).alias("n_matched"),
+        *[F.count_if(differs(m)).alias(f"n_{m.removesuffix('_mm')}_differs") for m in MEASURES],
+        F.count_if(~F.col("in_raw")).alias("n_staged_only"), F.count_if(~F.col("in_staged")).alias("n_raw_only"))

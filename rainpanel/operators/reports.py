@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainpanel.functions import PHASE_EL_NINO, exact, exact_mean, exact_sum, round2
+from rainpanel.functions import PHASE_EL_NINO, PHASE_LA_NINA, PHASE_NEUTRAL, exact, exact_mean, exact_sum, round2
 from rainpanel.session import cut_lineage
 
 DateLike = dt.date | str
@@ -238,3 +238,18 @@ def phase_rain_anomaly(enriched: DataFrame) -> DataFrame:
         round2(phase_mean).alias("avg_precip"),
         round2(phase_mean - month_mean).alias("anomaly_vs_month"),
     )
+
+
+def location_summary(panel: DataFrame, start: DateLike = "2017-01-01", end: DateLike = "2017-04-30") -> DataFrame:
+    """One row per location that answers the standard questions: days and their span, mean and
+    maximum rain, days and mean rain under each phase, and mean rain in the event of
+    ``[start, end]``.  All of it is one aggregate with a partial step before the shuffle."""
+    mean = lambda which: round2(exact_mean(F.when(which, F.col("precip_mm"))))
+    phases = {"nino": PHASE_EL_NINO, "nina": PHASE_LA_NINA, "neutral": PHASE_NEUTRAL}
+    under = []
+    for name, phase in phases.items():
+        under += [F.count_if(F.col("phase") == phase).alias(f"{name}_days"), mean(F.col("phase") == phase).alias(f"{name}_avg")]
+    return panel.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
+        round2(exact_mean("precip_mm")).alias("avg_precip"), round2(F.max("precip_mm")).alias("max_precip"),
+        *under, mean(in_period(start, end)).alias("event_avg"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainpanel.operators import cross_validation
 from rainpanel.operators import model as rain_model
 from rainpanel.plans.panel import ENRICHED_DAYS_SQL, enriched_days
 from rainpanel.session import cut_lineage, job_dir, path_exists
@@ -90,6 +91,11 @@ def train_precip_model_lbfgs(spark: SparkSession, tables_dir: str, model_dir: st
     return rain_model.loss_curve(spark, losses)
 
 
+def cross_validate_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors on each calendar year of a model trained on the others, beside those of plain means."""
+    return cross_validation.by_year(cut_lineage(training_set(spark, tables_dir)))
+
+
 TRAINING_SET_SQL = ENRICHED_DAYS_SQL + """
 SELECT location_id, obs_date, obs_month, phase, anomaly, temp_max, temp_min, precip_mm
 FROM enriched WHERE phase IS NOT NULL AND anomaly IS NOT NULL AND NOT isnan(anomaly)

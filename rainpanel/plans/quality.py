@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainpanel.operators import quality
+from rainpanel.operators.enrich import clean_days
 from rainpanel.operators.versions import latest_versions
+from rainpanel.operators.weather import daily_weather
+from rainpanel.plans.ingest import DAILY_WEATHER_SQL
 from rainpanel.schemas import DAILY_READINGS
+from rainpanel.session import cut_lineage, job_dir
 from rainpanel.sources.tables import read_table
+from rainpanel.sources.writers import write_parquet
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +45,19 @@ def upsert_current_readings_snapshot(spark: SparkSession, tables_dir: str) -> Da
     return latest_versions(_log(spark, tables_dir))
 
 
+def reconcile_staged_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit the staged log against the raw answers: days per location that match, disagree or
+    stand on one side only.  The latter two are written to ``disagreements``, with both values."""
+    staged = clean_days(latest_versions(_log(spark, tables_dir)))
+    raw = daily_weather(read_table(spark, tables_dir, "weather_responses"))
+    compared = cut_lineage(quality.compare_days(staged, raw))
+    agree = F.col("in_staged") & F.col("in_raw")
+    for measure in quality.MEASURES:
+        agree = agree & ~quality.differs(measure)
+    write_parquet(compared.where(~agree), f"{out_dir or job_dir(spark, 'reconcile')}/disagreements")
+    return quality.reconciliation(compared)
+
+
 def _profile_sql() -> str:
     parts = []
     for f in DAILY_READINGS.fields:
@@ -86,3 +105,19 @@ SELECT location_id, obs_date, CAST(year(obs_date) AS INTEGER) AS obs_year,
        abs(temp_max - temp_min) AS abs_temp_gap
 FROM c
 """
+
+# Days of the staged log beside those of the raw answers.
+RECONCILE_STAGED_DAYS_SQL = f"""
+WITH s AS (
+    SELECT location_id, obs_date, CASE WHEN precip_mm IS NULL OR isnan(precip_mm) THEN 0.0 ELSE precip_mm END AS p,
+           temp_max AS hi, temp_min AS lo
+    FROM ({CURRENT_READINGS_SQL})
+    WHERE temp_max IS NOT NULL AND NOT isnan(temp_max) AND temp_min IS NOT NULL AND NOT isnan(temp_min)
+),
+r AS (SELECT location_id, obs_date, precip_mm AS p, temp_max AS hi, temp_min AS lo FROM ({DAILY_WEATHER_SQL}))
+SELECT location_id, count(*) FILTER (WHERE s.p IS NOT NULL AND r.p IS NOT NULL) AS n_matched,
+       count(*) FILTER (WHERE s.p <> r.p) AS n_precip_differs, count(*) FILTER (WHERE s.hi <> r.hi) AS n_temp_max_differs,
+       count(*) FILTER (WHERE s.lo <> r.lo) AS n_temp_min_differs, count(*) FILTER (WHERE r.p IS NULL) AS n_staged_only,
+       count(*) FILTER (WHERE s.p IS NULL) AS n_raw_only
+FROM s FULL JOIN r USING (location_id, obs_date) GROUP BY location_id
+"""

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainpanel.operators import reports
 from rainpanel.operators.merge import upsert_latest
 from rainpanel.operators.versions import latest_versions
 from rainpanel.plans.panel import ENRICHED_DAYS_SQL, enriched_days
@@ -22,6 +23,7 @@ from rainpanel.sources.tables import read_table
 from rainpanel.functions import utc_instant
 
 OPTIMIZED_TABLE = "rainpanel_optimized_days"
+REPORT_TABLE = "rainpanel_reported_days"
 SNAPSHOT_ZONE = "current_daily"
 SNAPSHOT_DATES = ("2027-01-01", "2027-01-09", "2027-01-09")
 
@@ -42,6 +44,18 @@ def write_optimized_table(spark: SparkSession, tables_dir: str, table: str = OPT
     return layouts.read_optimized(spark, table)
 
 
+def stored_panel_report(spark: SparkSession, tables_dir: str, start: str = "2017-01-01", end: str = "2017-04-30",
+                        table: str = REPORT_TABLE, out_dir: str | None = None, rebuild: bool = True) -> DataFrame:
+    """The standard rainfall questions per location, answered from the stored panel alone.
+
+    The panel is stored first, replacing the previous one; with ``rebuild`` off, a panel stored
+    earlier answers as it is, and neither the log nor the index is read.
+    """
+    if rebuild:
+        write_optimized_table(spark, tables_dir, table, out_dir)
+    return reports.location_summary(layouts.read_optimized(spark, table), start, end)
+
+
 def snapshot_as_of(readings: DataFrame, day: dt.date | str) -> DataFrame:
     """The current daily table as it stood at 00:00 UTC of ``day`` (values uncleaned)."""
     return latest_versions(readings, landed_before=utc_instant(day))
@@ -94,3 +108,19 @@ QUALIFY row_number() OVER (PARTITION BY location_id, obs_date ORDER BY ingested_
 
 # Snapshot table after publishing as of 2027-01-01 and (twice) 2027-01-09.
 WRITE_SNAPSHOT_SQL = _as_of_sql("2027-01-01") + "UNION ALL" + _as_of_sql("2027-01-09")
+
+
+def _mean_sql(where: str = "true") -> str:
+    mean = f"avg(CAST(precip_mm AS DECIMAL(38, 9))) FILTER (WHERE {where})"
+    return f"CAST(round(CAST({mean} AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+
+
+STORED_PANEL_REPORT_SQL = ENRICHED_DAYS_SQL + f"""
+SELECT location_id, count(*) AS n_days, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       {_mean_sql()} AS avg_precip, CAST(round(CAST(max(precip_mm) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS max_precip,
+       count(*) FILTER (WHERE phase = 'El Nino') AS nino_days, {_mean_sql("phase = 'El Nino'")} AS nino_avg,
+       count(*) FILTER (WHERE phase = 'La Nina') AS nina_days, {_mean_sql("phase = 'La Nina'")} AS nina_avg,
+       count(*) FILTER (WHERE phase = 'Neutral') AS neutral_days, {_mean_sql("phase = 'Neutral'")} AS neutral_avg,
+       {_mean_sql("obs_date BETWEEN DATE '2017-01-01' AND DATE '2017-04-30'")} AS event_avg
+FROM enriched GROUP BY location_id
+"""
