@@ -7,7 +7,7 @@ a smaller id, or earlier in its own.  Every repeat of that length is found:
    hash are one.  So equal strings share an anchor at the same place, and only one byte in
    about forty starts one.
 2. Equal anchors meet by a shuffle.  An anchor's *context* is all that a string over it can
-   reach.  When an earlier context is the same, the whole of it is a repeat.
+   reach.  When an earlier context is the same, by 128 bits of hash, the whole of it is a repeat.
 3. The other contexts, where repeats begin or end, go into an enhanced suffix array for each
    group of anchors: one order by what follows and one by what stands before, each with its
    common-prefix lengths.  The intervals of both at matching depths are the repeats with all
@@ -15,8 +15,9 @@ a smaller id, or earlier in its own.  Every repeat of that length is found:
    All occurrences but the first are marked.  Groups of more than ``MOST_CONTEXTS`` are
    compared string by string through a shuffle instead, as one task should not hold them.
 
-A null text counts as empty.  Texts shorter than ``LENGTH`` bytes lose nothing.  Null ids come
-before all others; of different texts with the same id, one counts as earlier throughout.
+A null text counts as empty.  Texts shorter than ``LENGTH`` bytes lose nothing, and longer ones
+are read whole.  In place of a null id stands a negative number made from the text's hash, so such
+rows come before all ids from 0.  Of different texts with the same id, one counts as earlier throughout.
 Copies of a whole text under the same id all count as its first occurrence.
 """
 
@@ -40,18 +41,18 @@ MOST_CONTEXTS = 50_000
 #: Contexts of small groups put into one suffix array.
 TOGETHER = 20_000
 MARKS_TOGETHER = 500_000
-NO_ID = -(1 << 63)
 #: A spot is a position in a text, with some bits of the text's hash above it.
 SPOT_BITS = 40
 TAGS = (1 << 22) - 1
-_VALUES = mixed(np.arange(256, dtype="u8") + np.uint64(99)) | np.uint64(1)
+_VALUES = [mixed(np.arange(256, dtype="u8") + np.uint64(seed)) | np.uint64(1) for seed in (99, 1_000_099)]
 
 
-def _hasher(data: np.ndarray):
-    """A function that gives the hash of data[start:end] for arrays of starts and ends."""
+def _hasher(data: np.ndarray, which: int = 0):
+    """A function that gives the hash of data[start:end] for arrays of starts and ends; ``which``
+    of two independent ones."""
     raised, inverses = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, "u8")
-    np.cumsum(_VALUES[data] * raised[:len(data)], out=sums[1:])
+    np.cumsum(_VALUES[which][data] * raised[:len(data)], out=sums[1:])
     return lambda start, end: mixed((sums[end] - sums[start]) * inverses[start])
 
 
@@ -64,12 +65,11 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - width + done], values[width - done:]) if done < width else values
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position and text of each anchor of a stretch, and a hash of it (high half) and its context."""
+def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Position and text of each anchor of a stretch, a hash of it, and two of its context."""
     if len(data) < LENGTH:
-        return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "u8")
+        return tuple(np.zeros(0, kind) for kind in ("i8", "i8", "u4", "u8", "u8"))
     hashed = _hasher(data)
-    raised, inverses = powers(len(data) + 1)
     at = np.arange(len(data) - GRAM + 1)
     grams = (hashed(slice(0, len(at)), slice(GRAM, None)) >> np.uint64(32)).astype("u4")
     least = _sliding(grams, REACH + 1, np.minimum)
@@ -79,19 +79,22 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     at = np.flatnonzero(_sliding(padded, REACH + 1, np.maximum) == grams)
     text = np.searchsorted(offsets, at, "right") - 1
     start, end = np.maximum(at - REACH, offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
-    context = mixed(hashed(start, end) + (at - start).astype("u8") * np.uint64(1000) + (end - at).astype("u8"))
-    return at, text, (grams[at].astype("u8") << np.uint64(32)) | (context >> np.uint64(32))
+    reach = (at - start).astype("u8") * np.uint64(1000) + (end - at).astype("u8")
+    context = [mixed(of(start, end) + reach) for of in (hashed, _hasher(data, 1))]
+    return at, text, grams[at], *context
 
 
-def _sorted_marks(marks: np.ndarray, ids: np.ndarray, spots: np.ndarray) -> pa.RecordBatch:
+def _sorted_marks(anchors: np.ndarray, marks: np.ndarray, others: np.ndarray, ids: np.ndarray,
+                  spots: np.ndarray) -> pa.RecordBatch:
     """Marks of a task's texts; those that repeat one before them are dealt out by text instead."""
-    order = np.lexsort((spots, ids, marks))
-    marks, ids, spots = marks[order], ids[order], spots[order]
-    sure = np.concatenate([[False], marks[1:] == marks[:-1]])
-    own = mixed(ids.view("u8") ^ (spots >> SPOT_BITS).astype("u8"))
+    order = np.lexsort((spots, ids, others, marks))
+    anchors, marks, others, ids, spots = (c[order] for c in (anchors, marks, others, ids, spots))
+    sure = np.concatenate([[False], (marks[1:] == marks[:-1]) & (others[1:] == others[:-1])])
+    own = mixed(ids.view("u8") ^ (spots >> SPOT_BITS).astype("u8")).astype("u4")
+    hidden = lambda hashes: pa.array(np.where(sure, np.uint64(0), hashes).view("i8"))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(sure, own, marks).view("i8")), pa.array(sure), pa.array(ids), pa.array(spots)],
-        ["mark", "sure", "id", "spot"])
+        [pa.array(np.where(sure, own, anchors).view("i4")), hidden(marks), hidden(others), pa.array(sure),
+         pa.array(ids), pa.array(spots)], ["anchor", "mark", "other", "sure", "id", "spot"])
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +110,10 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fresh[i] = True
         rows = np.flatnonzero(fresh)
         for first, data, offsets in stretches(batch.column("text").take(pa.array(rows))):
-            at, text, marks = _anchors(data, offsets)
+            at, text, *marks = _anchors(data, offsets)
             row = rows[first + text]
-            held.append((marks, ids[row], (tags[row] << SPOT_BITS) | (at - offsets[text])))
-            n += len(marks)
+            held.append((*marks, ids[row], (tags[row] << SPOT_BITS) | (at - offsets[text])))
+            n += len(at)
             if n >= MARKS_TOGETHER:
                 yield _sorted_marks(*map(np.concatenate, zip(*held)))
                 held, n = [], 0
@@ -202,10 +205,10 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(before[::-1] + after, "u1")
             starts = np.arange(len(data) - LENGTH + 1)
             starts = starts[starts <= len(before)]
-            found = _hasher(data)(starts, starts + LENGTH)
+            found = [pa.array(_hasher(data, which)(starts, starts + LENGTH).view("i8")) for which in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view("i8")), pa.array(np.full(len(starts), one)),
-                 pa.array(spot - len(before) + starts)], ["string", "id", "spot"])
+                [*found, pa.array(np.full(len(starts), one)), pa.array(spot - len(before) + starts)],
+                ["string", "other", "id", "spot"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,16 +242,17 @@ def find(docs: DataFrame) -> DataFrame:
     ``kept_sha256`` of the bytes that stay, for every row of ``docs``."""
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "repeated_passages")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text.alias("text"),
+    unnamed = F.xxhash64(text, F.lit(1)).bitwiseOR(F.lit(-(1 << 63)))
+    rows = docs.select("doc_id", F.coalesce("doc_id", unnamed).alias("id"), text.alias("text"),
                        F.xxhash64(text).alias("whole")).withColumn("tag", F.col("whole").bitwiseAND(TAGS))
 
     by_anchor = Window.partitionBy("sure", "anchor")
     position, bits = F.col("spot").bitwiseAND((1 << SPOT_BITS) - 1), F.shiftright("spot", SPOT_BITS)
-    again = (F.col("last.mark") == F.col("mark")) & (F.struct("id", "spot") != F.struct("last.id", "last.spot"))
+    again = (F.col("last.mark") == F.col("mark")) & (F.col("last.other") == F.col("other")) & (F.struct("id", "spot") != F.struct("last.id", "last.spot"))
     marks = (
-        rows.mapInArrow(_mark, "mark long, sure boolean, id long, spot long")
-        .withColumn("anchor", F.shiftright("mark", 32))
-        .withColumns({"last": F.lag(F.struct("mark", "id", "spot")).over(by_anchor.orderBy("mark", "id", "spot")),
+        rows.mapInArrow(_mark, "anchor int, mark long, other long, sure boolean, id long, spot long")
+        .withColumns({"last": F.lag(F.struct("mark", "other", "id", "spot")).over(
+                          by_anchor.orderBy("mark", "other", "id", "spot")),
                       "low": F.min("mark").over(by_anchor), "high": F.max("mark").over(by_anchor)})
         .withColumn("repeated", F.col("sure") | F.coalesce(again, F.lit(False)))
         .filter("repeated or low != high")
@@ -269,9 +273,9 @@ def find(docs: DataFrame) -> DataFrame:
         contexts(large=False).repartition("anchor").sortWithinPartitions("anchor", "id", "spot")
         .mapInArrow(_compare, "id long, tag long, start long, end long")
     )
-    strings = contexts(large=True).mapInArrow(_strings, "string long, id long, spot long")
-    earliest = strings.groupBy("string").agg(F.min(F.struct("id", "spot")).alias("first"))
-    more = strings.join(earliest, "string").filter(F.struct("id", "spot") > F.col("first")).select(
+    strings = contexts(large=True).mapInArrow(_strings, "string long, other long, id long, spot long")
+    earliest = strings.groupBy("string", "other").agg(F.min(F.struct("id", "spot")).alias("first"))
+    more = strings.join(earliest, ["string", "other"]).filter(F.struct("id", "spot") > F.col("first")).select(
         "id", bits.alias("tag"), position.alias("start"), (position + LENGTH).alias("end"))
     spans = compared.union(more).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("more"))
     found = marked.drop("wanted").join(spans, ["id", "tag"], "left").mapInArrow(
