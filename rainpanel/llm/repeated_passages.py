@@ -7,7 +7,7 @@ a smaller id, or earlier in its own.  Every repeat of that length is found:
    hash are one.  So equal strings share an anchor at the same place, and only one byte in
    about forty starts one.
 2. Equal anchors meet by a shuffle.  An anchor's *context* is all that a string over it can
-   reach.  When an earlier context is the same, by 128 bits of hash, the whole of it is a repeat.
+   reach.  When an earlier context is the same, by 96 bits of hash, the whole of it is a repeat.
 3. The other contexts, where repeats begin or end, go into an enhanced suffix array for each
    group of anchors: one order by what follows and one by what stands before, each with its
    common-prefix lengths.  The intervals of both at matching depths are the repeats with all
@@ -66,9 +66,10 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Position and text of each anchor of a stretch, a hash of it, and two of its context."""
+    """Position and text of each anchor of a stretch, a hash of its context, and one of the anchor
+    itself with half of another of its context below."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, kind) for kind in ("i8", "i8", "u4", "u8", "u8"))
+        return tuple(np.zeros(0, kind) for kind in ("i8", "i8", "u8", "u8"))
     hashed = _hasher(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = (hashed(slice(0, len(at)), slice(GRAM, None)) >> np.uint64(32)).astype("u4")
@@ -80,21 +81,19 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(offsets, at, "right") - 1
     start, end = np.maximum(at - REACH, offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
     reach = (at - start).astype("u8") * np.uint64(1000) + (end - at).astype("u8")
-    context = [mixed(of(start, end) + reach) for of in (hashed, _hasher(data, 1))]
-    return at, text, grams[at], *context
+    context, other = (mixed(of(start, end) + reach) for of in (hashed, _hasher(data, 1)))
+    return at, text, context, (grams[at].astype("u8") << np.uint64(32)) | (other >> np.uint64(32))
 
 
-def _sorted_marks(anchors: np.ndarray, marks: np.ndarray, others: np.ndarray, ids: np.ndarray,
-                  spots: np.ndarray) -> pa.RecordBatch:
+def _sorted_marks(marks: np.ndarray, others: np.ndarray, ids: np.ndarray, spots: np.ndarray) -> pa.RecordBatch:
     """Marks of a task's texts; those that repeat one before them are dealt out by text instead."""
     order = np.lexsort((spots, ids, others, marks))
-    anchors, marks, others, ids, spots = (c[order] for c in (anchors, marks, others, ids, spots))
+    marks, others, ids, spots = (column[order] for column in (marks, others, ids, spots))
     sure = np.concatenate([[False], (marks[1:] == marks[:-1]) & (others[1:] == others[:-1])])
-    own = mixed(ids.view("u8") ^ (spots >> SPOT_BITS).astype("u8")).astype("u4")
-    hidden = lambda hashes: pa.array(np.where(sure, np.uint64(0), hashes).view("i8"))
+    own = mixed(ids.view("u8") ^ (spots >> SPOT_BITS).astype("u8"))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(sure, own, anchors).view("i4")), hidden(marks), hidden(others), pa.array(sure),
-         pa.array(ids), pa.array(spots)], ["anchor", "mark", "other", "sure", "id", "spot"])
+        [pa.array(np.where(sure, np.uint64(0), marks).view("i8")), pa.array(np.where(sure, own, others).view("i8")),
+         pa.array(sure), pa.array(ids), pa.array(spots)], ["mark", "other", "sure", "id", "spot"])
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,11 +245,13 @@ def find(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("doc_id", unnamed).alias("id"), text.alias("text"),
                        F.xxhash64(text).alias("whole")).withColumn("tag", F.col("whole").bitwiseAND(TAGS))
 
+    anchor = F.shiftright("other", 32)
     by_anchor = Window.partitionBy("sure", "anchor")
     position, bits = F.col("spot").bitwiseAND((1 << SPOT_BITS) - 1), F.shiftright("spot", SPOT_BITS)
     again = (F.col("last.mark") == F.col("mark")) & (F.col("last.other") == F.col("other")) & (F.struct("id", "spot") != F.struct("last.id", "last.spot"))
     marks = (
-        rows.mapInArrow(_mark, "anchor int, mark long, other long, sure boolean, id long, spot long")
+        rows.mapInArrow(_mark, "mark long, other long, sure boolean, id long, spot long")
+        .repartition(anchor).withColumn("anchor", anchor)
         .withColumns({"last": F.lag(F.struct("mark", "other", "id", "spot")).over(
                           by_anchor.orderBy("mark", "other", "id", "spot")),
                       "low": F.min("mark").over(by_anchor), "high": F.max("mark").over(by_anchor)})

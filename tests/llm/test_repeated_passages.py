@@ -52,7 +52,7 @@ def test_contexts_of_a_stock_phrase_stay_apart():
     for _ in range(n // 4000):
         texts = draw.integers(97, 123, (4000, 200), dtype="u1")
         texts[:, 88:88 + len(phrase)] = np.frombuffer(phrase, "u1")
-        at, text, _, *context = repeated_passages._anchors(texts.ravel(), np.arange(4001) * 200)
+        at, text, *context = repeated_passages._anchors(texts.ravel(), np.arange(4001) * 200)
         seen.append(np.column_stack(context))
     seen = np.concatenate(seen)
     assert len(seen) > n and len(np.unique(seen, axis=0)) == len(seen)
