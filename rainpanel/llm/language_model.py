@@ -3,7 +3,8 @@
 Tokens are words (A-Z lower-cased) and one end for each text.  All training texts are counted.
 The ``NET`` most frequent words are symbols of the recurrent model; all others share one
 symbol, after which the word itself has its add-one share of their counts.  So every text has a
-probability, whatever its words.
+probability, whatever its words.  As inputs those others stay apart, in ``RARE_INPUTS`` groups by
+their hashes, and so tell the model something of what follows them.
 
 Training runs in rounds, and each training document has its turn in one of them.  In a round,
 every task carries the model through all words of its documents, and the tasks' weights are
@@ -31,6 +32,7 @@ from rainpanel.llm.words import stretches, word_hashes
 from rainpanel.session import job_dir
 
 NET = 8192
+RARE_INPUTS = 4096
 KNOWN = 400_000
 ROUNDS = 2
 #: Names of the end of a text and of all words outside the net; hashes of words are no smaller.
@@ -83,11 +85,13 @@ class Lexicon:
         self.known = np.append(counts[by_hash], 0)
         self.symbols = np.append(np.where(by_hash < inside, np.append(place[:-1], 0)[np.minimum(by_hash, inside)], self.other), self.other)
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and count of each token; the count is 0 when it is not among the known."""
+    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbol, input and count of each token; the count is 0 when it is not among the known."""
         at = np.searchsorted(self.words, tokens)
         same = self.words[at] == tokens
-        return np.where(same, self.symbols[at], self.other), np.where(same, self.known[at], 0)
+        symbols = np.where(same, self.symbols[at], self.other)
+        rare = len(self.counts) + (tokens % np.uint64(RARE_INPUTS)).astype("i8")
+        return symbols, np.where(symbols == self.other, rare, symbols), np.where(same, self.known[at], 0)
 
 
 def _packed(weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -103,7 +107,7 @@ def _unpacked(packed: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.n
 def train(docs: DataFrame, lexicon) -> dict[str, np.ndarray]:
     """Weights learned from ``docs``; ``lexicon`` is a broadcast ``Lexicon``."""
     spark = docs.sparkSession
-    weights = recurrent.initial(lexicon.value.counts)
+    weights = recurrent.initial(lexicon.value.counts, RARE_INPUTS)
     for turn in range(ROUNDS):
         sent = spark.sparkContext.broadcast(weights)
 
@@ -111,7 +115,7 @@ def train(docs: DataFrame, lexicon) -> dict[str, np.ndarray]:
             known, trainer, n = lexicon.value, None, 0
             for _, tokens, bounds in _tokens(batches):
                 trainer = trainer or recurrent.Trainer(sent.value, known.starts)
-                trainer.learn(known.find(tokens)[0], bounds, known.end)
+                trainer.learn(*known.find(tokens)[:2], bounds, known.end)
                 n += len(tokens)
             if trainer:
                 yield pa.RecordBatch.from_arrays(
@@ -139,15 +143,16 @@ def score(docs: DataFrame, trains: Column) -> DataFrame:
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
     words, sizes = top["word"].to_numpy().view("u8"), top["n"].to_numpy()
     lexicon = spark.sparkContext.broadcast(Lexicon(words, sizes, n_all))
-    weights = spark.sparkContext.broadcast(train(training, lexicon) if n_all else recurrent.initial(lexicon.value.counts))
+    weights = spark.sparkContext.broadcast(train(training, lexicon) if n_all else recurrent.initial(lexicon.value.counts, RARE_INPUTS))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lexicon.value
         for ids, tokens, bounds in _tokens(batches):
-            symbols, found = known.find(tokens)
+            symbols, inputs, found = known.find(tokens)
             add = lambda values: np.add.reduceat(values, bounds[:-1])
             logs, other = np.log10(found + 1.0), symbols == known.other
-            net = recurrent.log_probabilities(symbols, bounds, known.end, known.starts, weights.value) / np.log(10)
+            net = recurrent.log_probabilities(
+                symbols, inputs, bounds, known.end, known.starts, weights.value) / np.log(10)
             rest = np.flatnonzero(found == 0)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(rest, bounds).astype("i4")), pa.array(tokens[rest].view("i8")))

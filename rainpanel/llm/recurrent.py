@@ -1,5 +1,8 @@
 """A small gated recurrent language model in numpy with a class-factored output.
 
+Texts are given as the symbols to predict and as the inputs that follow from them: a symbol can
+stand for many words, each with an input of its own.
+
 Symbols are numbered so that those of one class stand together.  The next symbol's probability
 is that of its class times that of the symbol within it, so a step never touches all symbols.
 Biases start at the logs of the counts: an untrained model is the unigram model.
@@ -7,17 +10,17 @@ Biases start at the logs of the counts: an untrained model is the unigram model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
 
 import numpy as np
 
 HIDDEN = 24
 CLASSES = 64
-#: Steps that an error is carried back, and texts trained on side by side.
-WINDOW, STREAMS = 16, 64
+#: Steps that an error is carried back, and streams of texts trained on side by side.
+WINDOW, STREAMS = 16, 256
 RATE = 0.01
-#: Steps scored before their outputs are worked out.
-BLOCK = 32
+#: Windows that learning from some texts should take at least; few texts go into fewer streams.
+LEAST_WINDOWS = 200
 
 
 def classes_of(counts: np.ndarray) -> np.ndarray:
@@ -27,13 +30,14 @@ def classes_of(counts: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.concatenate([[True], label[1:] != label[:-1]])), len(counts))
 
 
-def initial(counts: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
-    """Untrained weights for symbols with these descending counts, all above 0."""
+def initial(counts: np.ndarray, more_inputs: int = 0, seed: int = 11) -> dict[str, np.ndarray]:
+    """Untrained weights for symbols with these descending counts, all above 0, and for
+    ``more_inputs`` inputs numbered after them."""
     rng, starts = np.random.default_rng(seed), classes_of(counts)
     near = lambda *shape: (rng.standard_normal(shape) * 0.5 / np.sqrt(shape[-2])).astype("f4")
     own = np.add.reduceat(counts, starts[:-1])
     return {
-        "embed": near(len(counts), HIDDEN) * np.float32(np.sqrt(len(counts))), "input": near(HIDDEN, 3 * HIDDEN),
+        "embed": near(len(counts) + more_inputs, HIDDEN) * np.float32(np.sqrt(len(counts) + more_inputs)), "input": near(HIDDEN, 3 * HIDDEN),
         "gates": np.zeros(3 * HIDDEN, "f4"), "state": near(HIDDEN, 3 * HIDDEN),
         "to_class": np.zeros((HIDDEN, len(own)), "f4"), "class_bias": np.log(own).astype("f4"),
         "to_symbol": np.zeros((len(counts), HIDDEN), "f4"), "symbol_bias": np.log(counts).astype("f4"),
@@ -52,43 +56,47 @@ def _step(given: np.ndarray, state: np.ndarray, weights: dict[str, np.ndarray]):
     return new + keep * (state - new), keep, reset, new, carried[:, 2 * HIDDEN:]
 
 
-def _normalised(logits: np.ndarray) -> np.ndarray:
-    """Log-softmax of each row, in place."""
+def _softmax(logits: np.ndarray, places: np.ndarray, whole: bool) -> np.ndarray:
+    """Log-probability of one place in each row; with ``whole``, ``logits`` become all probabilities."""
     logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+    found = logits[np.arange(len(places)), places]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1)
+    if whole:
+        logits /= total[:, None]
+    return found - np.log(total)
 
 
 def _outputs(states: np.ndarray, symbols: np.ndarray, starts: np.ndarray, weights: dict[str, np.ndarray],
              grads: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each symbol after its state; with ``grads``, also the states' gradient."""
+    learns = grads is not None
     label = np.searchsorted(starts, symbols, "right") - 1
-    rows = np.arange(len(symbols))
-    logs = _normalised(states @ weights["to_class"] + weights["class_bias"])
-    found, back = logs[rows, label], None
-    if grads is not None:
-        wrong = np.exp(logs)
-        wrong[rows, label] -= 1
+    order = np.argsort(label, kind="stable")
+    edges = np.searchsorted(label[order], np.arange(len(starts)))
+    # By class, so that the states of one stand together.
+    states, label, within = states[order], label[order], symbols[order] - starts[label[order]]
+    wrong, back = states @ weights["to_class"] + weights["class_bias"], None
+    found = _softmax(wrong, label, learns)
+    if learns:
+        wrong[np.arange(len(label)), label] -= 1
         grads["to_class"] += states.T @ wrong
         grads["class_bias"] += wrong.sum(axis=0)
         back = wrong @ weights["to_class"].T
-    order = np.argsort(label, kind="stable")
-    edges = np.searchsorted(label[order], np.arange(len(starts)))
     for one in np.flatnonzero(np.diff(edges)).tolist():
-        first, last = starts[one], starts[one + 1]
+        first, last, own = starts[one], starts[one + 1], slice(edges[one], edges[one + 1])
         if last - first == 1:
             continue
-        own = order[edges[one]:edges[one + 1]]
-        logs = _normalised(states[own] @ weights["to_symbol"][first:last].T + weights["symbol_bias"][first:last])
-        at = np.arange(len(own)), symbols[own] - first
-        found[own] += logs[at]
-        if grads is not None:
-            wrong = np.exp(logs)
-            wrong[at] -= 1
+        wrong = states[own] @ weights["to_symbol"][first:last].T + weights["symbol_bias"][first:last]
+        found[own] += _softmax(wrong, within[own], learns)
+        if learns:
+            wrong[np.arange(len(wrong)), within[own]] -= 1
             grads["to_symbol"][first:last] += wrong.T @ states[own]
             grads["symbol_bias"][first:last] += wrong.sum(axis=0)
             back[own] += wrong @ weights["to_symbol"][first:last]
-    return found, back
+    place = np.empty(len(order), "i8")
+    place[order] = np.arange(len(order))
+    return found[place], back[place] if learns else None
 
 
 def _by_length(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,11 +106,11 @@ def _by_length(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return order, bounds[:-1][order], sizes[order]
 
 
-def log_probabilities(symbols: np.ndarray, bounds: np.ndarray, first: int, starts: np.ndarray,
+def log_probabilities(symbols: np.ndarray, inputs: np.ndarray, bounds: np.ndarray, first: int, starts: np.ndarray,
                       weights: dict[str, np.ndarray]) -> np.ndarray:
     """Natural log-probability of each whole text; its state runs from start to end.
 
-    ``symbols[bounds[i]:bounds[i + 1]]`` is text i, and ``first`` stands before every text.
+    ``symbols[bounds[i]:bounds[i + 1]]`` is text i, and the input ``first`` stands before every text.
     """
     order, begins, sizes = _by_length(symbols, bounds)
     given = weights["embed"] @ weights["input"] + weights["gates"]
@@ -112,9 +120,10 @@ def log_probabilities(symbols: np.ndarray, bounds: np.ndarray, first: int, start
     for step in range(int(sizes[0]) if len(sizes) else 0):
         active = int(np.searchsorted(-sizes, -step, "left"))
         state = _step(given[before[:active]], state[:active], weights)[0]
-        before = symbols[begins[:active] + step]
+        places = begins[:active] + step
+        before = inputs[places]
         states.append(state)
-        wanted.append(before)
+        wanted.append(symbols[places])
         owners.append(active)
         if sum(owners) > 50_000 or len(owners) == 512 or step == sizes[0] - 1:
             found, _ = _outputs(np.concatenate(states), np.concatenate(wanted), starts, weights)
@@ -126,18 +135,22 @@ def log_probabilities(symbols: np.ndarray, bounds: np.ndarray, first: int, start
     return result
 
 
-def _windows(symbols: np.ndarray, bounds: np.ndarray, first: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
-    """Whether texts start, inputs, outputs and which of them are real, for each window."""
-    _, begins, sizes = _by_length(symbols, bounds)
-    for at in range(0, len(sizes), STREAMS):
-        own, long = begins[at:at + STREAMS], sizes[at:at + STREAMS]
-        for step in range(0, int(long[0]), WINDOW):
-            active = long > step
-            places = own[active][:, None] + step + np.arange(WINDOW)
-            real = step + np.arange(WINDOW) < long[active][:, None]
-            outputs = symbols[np.minimum(places, len(symbols) - 1)]
-            inputs = np.where(places > own[active][:, None], symbols[np.minimum(places, len(symbols)) - 1], first)
-            yield step == 0, inputs, outputs, real
+def _streams(bounds: np.ndarray) -> np.ndarray:
+    """Places of all symbols, dealt to streams of about equal length: a row for each stream, texts
+    whole and one after another in it, and -1 after its last.  Longer streams come first."""
+    sizes = np.diff(bounds)
+    n = min(STREAMS, len(sizes), 1 + int(sizes.sum()) // (WINDOW * LEAST_WINDOWS))
+    dealt: list[list[np.ndarray]] = [[] for _ in range(n)]
+    shortest = [(0, i) for i in range(len(dealt))]
+    for text in np.argsort(-sizes, kind="stable").tolist():
+        length, one = shortest[0]
+        heapq.heapreplace(shortest, (length + int(sizes[text]), one))
+        dealt[one].append(np.arange(bounds[text], bounds[text + 1]))
+    longest = max(shortest)[0]
+    places = np.full((len(dealt), -(-longest // WINDOW) * WINDOW), -1)
+    for row, (length, one) in zip(places, sorted(shortest, reverse=True)):
+        row[:length] = np.concatenate(dealt[one])
+    return places
 
 
 class Trainer:
@@ -145,30 +158,47 @@ class Trainer:
 
     def __init__(self, weights: dict[str, np.ndarray], starts: np.ndarray):
         self.weights = {name: value.copy() for name, value in weights.items()}
-        self.starts, self.steps = starts, 0
+        self.starts, self.steps, self.seen = starts, 0, 0
+        self.grads = {name: np.zeros_like(value) for name, value in weights.items()}
         self.means = {name: np.zeros_like(value) for name, value in weights.items()}
         self.squares = {name: np.zeros_like(value) for name, value in weights.items()}
 
-    def learn(self, symbols: np.ndarray, bounds: np.ndarray, first: int) -> None:
+    def learn(self, symbols: np.ndarray, inputs: np.ndarray, bounds: np.ndarray, first: int) -> None:
         """Truncated backpropagation over some texts; states are carried from window to window."""
-        state = None
-        for fresh, inputs, outputs, real in _windows(symbols, bounds, first):
-            state = np.zeros((len(inputs), HIDDEN), "f4") if fresh else state[:len(inputs)]
-            state = self._window(state, inputs, outputs, real)
-
-    def _window(self, state, inputs, outputs, real):
+        if len(bounds) < 2:
+            return
+        places, starts = _streams(bounds), np.zeros(len(symbols), bool)
+        starts[bounds[:-1]] = True
+        state = np.zeros((len(places), HIDDEN), "f4")
+        for step in range(0, places.shape[1], WINDOW):
+            window = places[:, step:step + WINDOW]
+            window = window[:int((window[:, 0] >= 0).sum())]
+            real = window >= 0
+            fresh = starts[window] & real
+            before = np.where(fresh, first, inputs[window - 1])
+            state = self._window(state[:len(window)], before, symbols[window], real, fresh)
+            # Late windows hold the few longest texts: several of them make one step.
+            if 2 * self.seen >= len(places) * WINDOW:
+                self._apply()
+        if self.seen:
+            self._apply()
+
+    def _window(self, state: np.ndarray, inputs: np.ndarray, outputs: np.ndarray, real: np.ndarray,
+                fresh: np.ndarray) -> np.ndarray:
+        """Learn from one window of every stream; where a text is ``fresh``, its state starts anew."""
+        carries = (~fresh).astype("f4")[:, :, None]
         weights = self.weights
-        grads = {name: np.zeros_like(value) for name, value in weights.items()}
+        grads = self.grads
         embedded = weights["embed"][inputs]
         given = embedded @ weights["input"] + weights["gates"]
         trail, states = [], []
         for step in range(WINDOW):
-            old = state
+            old = state * carries[:, step]
             state, *parts = _step(given[:, step], old, weights)
             trail.append((old, *parts))
             states.append(state)
         states = np.stack(states, axis=1)
-        n = int(real.sum())
+        self.seen += int(real.sum())
         _, back = _outputs(states[real], outputs[real], self.starts, weights, grads)
         wrong = np.zeros_like(states)
         wrong[real] = back
@@ -182,20 +212,22 @@ class Trainer:
             to_given[:, step] = np.concatenate([to_keep, to_reset, to_new], axis=1)
             to_carried = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
             grads["state"] += old.T @ to_carried
-            later = total * keep + to_carried @ weights["state"].T
+            later = (total * keep + to_carried @ weights["state"].T) * carries[:, step]
         flat = to_given.reshape(-1, 3 * HIDDEN)
         grads["input"] += embedded.reshape(-1, HIDDEN).T @ flat
         grads["gates"] += flat.sum(axis=0)
         np.add.at(grads["embed"], inputs.ravel(), flat @ weights["input"].T)
-        self._apply(grads, n)
         return state
 
-    def _apply(self, grads: dict[str, np.ndarray], n: int) -> None:
+    def _apply(self) -> None:
+        """One step along the mean gradient of the symbols seen since the last."""
         self.steps += 1
         rate = RATE * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
-        for name, grad in grads.items():
-            grad /= n
+        for name, grad in self.grads.items():
+            grad /= self.seen
             mean, square = self.means[name], self.squares[name]
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad * grad - square)
             self.weights[name] -= np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6))
+            grad[:] = 0
+        self.seen = 0
