@@ -19,6 +19,8 @@ CLASSES = 64
 #: Steps that an error is carried back, and streams of texts trained on side by side.
 WINDOW, STREAMS = 16, 256
 RATE = 0.01
+#: Windows joined into one for the last, longest texts.
+MOST_WINDOWS = 16
 #: Windows that learning from some texts should take at least; few texts go into fewer streams.
 LEAST_WINDOWS = 200
 
@@ -170,14 +172,18 @@ class Trainer:
         places, starts = _streams(bounds), np.zeros(len(symbols), bool)
         starts[bounds[:-1]] = True
         state = np.zeros((len(places), HIDDEN), "f4")
-        for step in range(0, places.shape[1], WINDOW):
-            window = places[:, step:step + WINDOW]
-            window = window[:int((window[:, 0] >= 0).sum())]
+        step = 0
+        while step < places.shape[1]:
+            # The fewer streams are left, the further an error is carried back.
+            active = int((places[:, step] >= 0).sum())
+            length = WINDOW * min(MOST_WINDOWS, max(1, len(places) // max(1, active)))
+            window = places[:active, step:step + length]
+            step += length
             real = window >= 0
             fresh = starts[window] & real
             before = np.where(fresh, first, inputs[window - 1])
             state = self._window(state[:len(window)], before, symbols[window], real, fresh)
-            # Late windows hold the few longest texts: several of them make one step.
+            # Several small windows make one step.
             if 2 * self.seen >= len(places) * WINDOW:
                 self._apply()
         if self.seen:
@@ -192,7 +198,7 @@ class Trainer:
         embedded = weights["embed"][inputs]
         given = embedded @ weights["input"] + weights["gates"]
         trail, states = [], []
-        for step in range(WINDOW):
+        for step in range(inputs.shape[1]):
             old = state * carries[:, step]
             state, *parts = _step(given[:, step], old, weights)
             trail.append((old, *parts))
@@ -203,7 +209,7 @@ class Trainer:
         wrong = np.zeros_like(states)
         wrong[real] = back
         to_given, later = np.empty_like(given), np.zeros_like(state)
-        for step in range(WINDOW - 1, -1, -1):
+        for step in reversed(range(inputs.shape[1])):
             old, keep, reset, new, carried = trail[step]
             total = wrong[:, step] + later
             to_new = total * (1 - keep) * (1 - new * new)
