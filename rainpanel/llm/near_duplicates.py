@@ -178,9 +178,10 @@ def unique(docs: DataFrame) -> DataFrame:
     kept = first.groupBy("component").agg(F.min("at").alias("_at")).select("_at", F.lit(1).alias("_most"))
     wordless = found.filter("component is null").select(F.col("at").alias("_at")).distinct()
     kept = kept.union(wordless.withColumn("_most", F.lit(None).cast("int")))
-    rows = docs.withColumn("_at", F.xxhash64("doc_id", "text")).join(kept, "_at")
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(own.alias("_row"), F.xxhash64("doc_id", "text").alias("_at")).join(kept, "_at")
     repeat = F.row_number().over(Window.partitionBy("_at").orderBy("_at"))
     return (
         rows.withColumn("_repeat", repeat).filter("_most is null or _repeat <= _most")
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+        .select("_row.*")
     )

@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rainpanel.llm import near_duplicates
 from tests.llm.conftest import words
 
@@ -46,6 +48,15 @@ def test_one_document_of_each_group_stays(docs, texts):
     assert kept.count() == n and kept.columns == ["doc_id", "text", "component", "source", "n_chars"]
 
 
+def test_extra_columns_come_back_unchanged(docs):
+    names = ["_at", "_most", "_repeat", "_row", "component", "a.b"]
+    extra = docs.select("*", *[F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in names])
+    kept = near_duplicates.unique(extra)
+    assert kept.columns == extra.columns and kept.count() == near_duplicates.unique(docs).count()
+    for row in kept.filter("doc_id is not null").collect():
+        assert [row[name] for name in names] == [f"{name} {row['doc_id']}" for name in names]
+
+
 def test_empty_table(docs):
     assert near_duplicates.groups(docs.limit(0)).count() == 0
     assert near_duplicates.unique(docs.limit(0)).count() == 0
