@@ -39,9 +39,9 @@ JOBS = {
                  "cross_validate_years"]),
         (incremental, ["incremental_enrich_restart"]),
         (refresh, ["refresh_panel"]),
-        (labels, ["relabel_after_index_update", "index_coverage_gaps"]),
+        (labels, ["relabel_after_index_update", "index_coverage_gaps", "export_panel_changes"]),
         (fetch, ["plan_backfill_requests"]),
-        (climate, ["rain_index_lag_correlation"]),
+        (climate, ["rain_index_lag_correlation", "nino_effect_test"]),
     ]
     for name in names
 }

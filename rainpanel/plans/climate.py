@@ -14,6 +14,11 @@ def rain_index_lag_correlation(spark: SparkSession, tables_dir: str, most_lag: i
                                    read_table(spark, tables_dir, "climate_index"), most_lag)
 
 
+def nino_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether it truly rains more under El Nino at each location."""
+    return monthly.nino_effect(read_table(spark, tables_dir, "daily_readings"), read_table(spark, tables_dir, "climate_index"))
+
+
 # Monthly rain per location and the index of each month.
 MONTHLY_SQL = """
 WITH days AS (
@@ -47,3 +52,19 @@ SELECT location_id, lag_months, count(d) AS n_months,
        CASE WHEN count(d) >= 3 AND var_pop(d) >= 1e-12 AND var_pop(v) >= 1e-12 THEN corr(d, v) END AS correlation
 FROM pairs GROUP BY ALL
 """
+
+# The effect with the index of 0 to 60 years earlier, from the days themselves.
+NINO_EFFECT_TEST_SQL = MONTHLY_SQL + """,
+effects AS (
+    SELECT location_id, k, avg(precip_mm) FILTER (WHERE v >= 0.5 - 1e-9) - avg(precip_mm) FILTER (WHERE v < 0.5 - 1e-9) AS e
+    FROM days CROSS JOIN (SELECT CAST(unnest(range(61)) AS INTEGER) AS k)
+    JOIN ocean ON ocean.m = days.m - to_years(k)
+    GROUP BY ALL
+)
+SELECT location_id, z.e AS effect, CAST(count(o.e) AS INTEGER) AS n_shifts,
+       CAST(count(*) FILTER (WHERE o.e >= z.e - 1e-9) AS INTEGER) AS n_as_large,
+       (1 + count(*) FILTER (WHERE o.e >= z.e - 1e-9)) / (1 + count(o.e)) AS p_value
+FROM (SELECT location_id, e FROM effects WHERE k = 0 AND e IS NOT NULL) z
+LEFT JOIN (SELECT location_id, e FROM effects WHERE k > 0) o USING (location_id)
+GROUP BY location_id, z.e
+"""

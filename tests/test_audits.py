@@ -25,6 +25,7 @@ JOBS = [
     (quality_jobs.reconcile_staged_days, quality_jobs.RECONCILE_STAGED_DAYS_SQL),
     (storage.stored_panel_report, storage.STORED_PANEL_REPORT_SQL),
     (climate.rain_index_lag_correlation, climate.RAIN_INDEX_LAG_CORRELATION_SQL),
+    (climate.nino_effect_test, climate.NINO_EFFECT_TEST_SQL),
 ]
 
 

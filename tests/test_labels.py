@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from rainpanel.operators import labels
+from rainpanel.operators import changes, labels
 from rainpanel.plans import labels as jobs
 from rainpanel.schemas import CLIMATE_INDEX, DAILY_READINGS, INDEX_LINES
 from rainpanel.sources.published import read_months
@@ -18,7 +18,8 @@ T0 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (jobs.relabel_after_index_update, jobs.RELABEL_AFTER_INDEX_UPDATE_SQL),
-    (jobs.index_coverage_gaps, jobs.INDEX_COVERAGE_GAPS_SQL)], ids=["relabel", "gaps"])
+    (jobs.index_coverage_gaps, jobs.INDEX_COVERAGE_GAPS_SQL),
+    (jobs.export_panel_changes, jobs.EXPORT_PANEL_CHANGES_SQL)], ids=["relabel", "gaps", "changes"])
 def test_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
@@ -65,3 +66,23 @@ def test_gaps_count_the_days_left_without_a_phase(spark):
         ("a", "NDJ", 2016, 1), ("a", "JFM", 2017, 2), ("b", "NDJ", 2016, 1), ("b", "DJF", 2017, 0),
         ("b", "JFM", 2017, 2), ("climate_index", "NDJ", 2016, 1), ("climate_index", "DJF", 2017, 0)])
     assert labels.coverage_gaps(days.limit(0), lines, index).count() == 0
+
+
+def test_changes_turn_the_old_panel_into_the_new(spark):
+    day = lambda n: dt.date(2026, 10, n)
+    at = lambda month, d=1: dt.datetime(2026, month, d, tzinfo=dt.timezone.utc)
+    row = lambda n, rain, top, landed: (1, day(n), rain, top, 20.0, "c", -5.0, -80.0, landed)
+    readings = spark.createDataFrame([
+        row(1, 1.0, 30.0, at(10)), row(2, 1.0, 30.0, at(10)), row(2, 2.0, 30.0, at(11, 5)), row(3, 1.0, 30.0, at(10)),
+        row(3, 1.0, None, at(11, 6)), row(4, None, 30.0, at(11, 7)), row(4, 9.0, 30.0, at(12, 2))], DAILY_READINGS)
+    line = lambda name, landed, value: (name, landed, 1, value)
+    lines = spark.createDataFrame([line("a", at(10), "SON 2026 27.0 0.1"), line("b", at(12, 1), "SON 2026 27.0 0.9")], INDEX_LINES)
+    panel = lambda when: changes.panel_as_of(readings, lines, when)
+    found = changes.panel_changes(panel("2026-11-01"), panel("2026-12-01"))
+    assert rows_of(found) == [(1, day(2), "changed", 2.0, 30.0, 20.0, "Neutral", 0.1),
+                              (1, day(3), "removed", None, None, None, None, None),
+                              (1, day(4), "added", 0.0, 30.0, 20.0, "Neutral", 0.1)]
+    relabelled = changes.panel_changes(panel("2026-12-01"), panel("2026-12-02"))
+    assert {(r["obs_date"], r["change"], r["phase"]) for r in relabelled.collect()} == {
+        (day(n), "changed", "El Nino") for n in (1, 2, 4)}
+    assert changes.panel_changes(panel("2026-09-01"), panel("2026-09-02")).count() == 0
