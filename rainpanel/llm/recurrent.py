@@ -118,20 +118,21 @@ def log_probabilities(symbols: np.ndarray, inputs: np.ndarray, bounds: np.ndarra
     given = weights["embed"] @ weights["input"] + weights["gates"]
     totals, state = np.zeros(len(order)), np.zeros((len(order), HIDDEN), "f4")
     before = np.full(len(order), first)
-    states, wanted, owners = [], [], []
-    for step in range(int(sizes[0]) if len(sizes) else 0):
-        active = int(np.searchsorted(-sizes, -step, "left"))
+    states, wanted, owners, held = [], [], [], 0
+    longest = int(sizes[0]) if len(sizes) else 0
+    for step, active in enumerate(np.searchsorted(-sizes, -np.arange(longest), "left").tolist()):
         state = _step(given[before[:active]], state[:active], weights)[0]
         places = begins[:active] + step
         before = inputs[places]
         states.append(state)
         wanted.append(symbols[places])
         owners.append(active)
-        if sum(owners) > 50_000 or len(owners) == 512 or step == sizes[0] - 1:
+        held += active
+        if held > 50_000 or len(owners) == 2048 or step == longest - 1:
             found, _ = _outputs(np.concatenate(states), np.concatenate(wanted), starts, weights)
             text = np.concatenate([np.arange(n) for n in owners])
             totals += np.bincount(text, found, len(totals))
-            states, wanted, owners = [], [], []
+            states, wanted, owners, held = [], [], [], 0
     result = np.empty(len(order))
     result[order] = totals
     return result
@@ -208,7 +209,7 @@ class Trainer:
         _, back = _outputs(states[real], outputs[real], self.starts, weights, grads)
         wrong = np.zeros_like(states)
         wrong[real] = back
-        to_given, later = np.empty_like(given), np.zeros_like(state)
+        to_given, to_carried, later = np.empty_like(given), np.empty_like(given), np.zeros_like(state)
         for step in reversed(range(inputs.shape[1])):
             old, keep, reset, new, carried = trail[step]
             total = wrong[:, step] + later
@@ -216,9 +217,10 @@ class Trainer:
             to_keep = total * (old - new) * keep * (1 - keep)
             to_reset = to_new * carried * reset * (1 - reset)
             to_given[:, step] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-            to_carried = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            grads["state"] += old.T @ to_carried
-            later = (total * keep + to_carried @ weights["state"].T) * carries[:, step]
+            to_carried[:, step] = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
+            later = (total * keep + to_carried[:, step] @ weights["state"].T) * carries[:, step]
+        before = np.stack([old for old, *_ in trail], axis=1).reshape(-1, HIDDEN)
+        grads["state"] += before.T @ to_carried.reshape(-1, 3 * HIDDEN)
         flat = to_given.reshape(-1, 3 * HIDDEN)
         grads["input"] += embedded.reshape(-1, HIDDEN).T @ flat
         grads["gates"] += flat.sum(axis=0)
