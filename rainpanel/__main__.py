@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rainpanel.plans import climate, fetch, incremental, index, ingest, labels, model, panel, quality, refresh, storage
+from rainpanel.plans import areas, climate, fetch, incremental, index, ingest, labels, model, panel, quality, refresh, storage
 
 JOBS = {
     name: getattr(module, name)
@@ -41,7 +41,9 @@ JOBS = {
         (refresh, ["refresh_panel"]),
         (labels, ["relabel_after_index_update", "index_coverage_gaps", "export_panel_changes"]),
         (fetch, ["plan_backfill_requests"]),
-        (climate, ["rain_index_lag_correlation", "nino_effect_test"]),
+        (climate, ["rain_index_lag_correlation", "nino_effect_test", "analog_rain_outlook",
+                   "standardized_precip_index"]),
+        (areas, ["fill_missing_days", "rain_regions", "regional_wet_events"]),
     ]
     for name in names
 }

@@ -18,7 +18,11 @@ SAME = 1e-9
 
 def monthly_rain(readings: DataFrame) -> DataFrame:
     """location_id, month_start and ``rain``, the mean of the month's current clean days."""
-    days = clean_days(latest_versions(readings))
+    return monthly_rain_of(clean_days(latest_versions(readings)))
+
+
+def monthly_rain_of(days: DataFrame) -> DataFrame:
+    """The same from days that are already current and clean."""
     return days.groupBy("location_id", month_start("obs_date").alias("month_start")).agg(
         exact_mean("precip_mm").cast("double").alias("rain"))
 

@@ -1,10 +1,10 @@
-"""Jobs that set monthly rain against the ocean index."""
+"""Jobs that set monthly rain against the ocean index and against other years."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainpanel.operators import monthly
+from rainpanel.operators import drought, monthly, outlook
 from rainpanel.sources.tables import read_table
 
 
@@ -19,6 +19,16 @@ def nino_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.nino_effect(read_table(spark, tables_dir, "daily_readings"), read_table(spark, tables_dir, "climate_index"))
 
 
+def analog_rain_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain to expect in the next six months, from the past years whose index ran most like now."""
+    return outlook.rain_outlook(read_table(spark, tables_dir, "daily_readings"), read_table(spark, tables_dir, "climate_index"))
+
+
+def standardized_precip_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drought and excess rain per location and month, on one scale for dry and wet places."""
+    return drought.standardized_index(read_table(spark, tables_dir, "daily_readings"))
+
+
 # Monthly rain per location and the index of each month.
 MONTHLY_SQL = """
 WITH days AS (
@@ -68,3 +78,22 @@ FROM (SELECT location_id, e FROM effects WHERE k = 0 AND e IS NOT NULL) z
 LEFT JOIN (SELECT location_id, e FROM effects WHERE k > 0) o USING (location_id)
 GROUP BY location_id, z.e
 """
+
+ANALOG_RAIN_OUTLOOK_SQL = MONTHLY_SQL + """,
+latest AS (SELECT max(m) AS t FROM ocean),
+distances AS (
+    SELECT k, t, sqrt(avg((a.v - b.v) * (a.v - b.v))) AS distance
+    FROM latest CROSS JOIN (SELECT CAST(unnest(range(1, 100)) AS INTEGER) AS k)
+    JOIN ocean a ON a.m > t - INTERVAL 12 MONTH JOIN ocean b ON b.m = a.m - to_years(k)
+    GROUP BY ALL
+),
+candidates AS (
+    SELECT location_id, lead_months, CAST(t + to_months(lead_months) AS DATE) AS month_start, year(m) AS y, rain,
+           row_number() OVER (PARTITION BY location_id, lead_months ORDER BY round(distance, 8), k) AS place
+    FROM distances CROSS JOIN (SELECT CAST(unnest(range(1, 7)) AS INTEGER) AS lead_months)
+    JOIN monthly ON m = t + to_months(lead_months) - to_years(k)
+)
+SELECT location_id, lead_months, month_start, list(CAST(y AS INTEGER) ORDER BY place) FILTER (WHERE place <= 3) AS analog_years,
+       avg(rain) FILTER (WHERE place <= 3) AS expected_precip, avg(rain) AS normal_precip
+FROM candidates GROUP BY ALL
+"""
