@@ -19,7 +19,6 @@ with equal ids count once.  An item without an id marks words, but is not listed
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,9 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of a block in the shift tables.
 BLOCK = 8
+AT_ONCE = 100_000
 
 _WORD_BYTES = bytes(
     ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
@@ -43,32 +43,48 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class _Table:
-    """Windows of similar length: shifts by block, and windows by their first ``reach`` bytes."""
+    """Windows of similar length within one text: shifts by the hash of a block, and windows by the
+    hash of their first ``reach`` bytes.  Windows are numbers into the text, in order of their starts."""
 
-    def __init__(self, windows: list[bytes]):
-        self.reach = reach = min(map(len, windows))
+    def __init__(self, text: bytes, starts: np.ndarray, ends: np.ndarray, items: np.ndarray):
+        self.text, self.starts, self.ends, self.items = text, starts, ends, items
+        self.reach = reach = int((ends - starts).min())
         self.block = block = min(BLOCK, reach)
-        self.shifts: dict[bytes, int] = {}
-        self.windows = defaultdict(list)
-        for window in windows:
-            self.windows[window[:reach]].append(window)
-            for end in range(block, reach + 1):
-                key = window[end - block:end]
-                self.shifts[key] = min(reach - end, self.shifts.get(key, reach))
-
-    def search(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """Start and window of each occurrence in ``text``."""
-        reach, block, shift_of = self.reach, self.block, self.shifts.get
-        end, size, furthest = reach, len(text), reach - block + 1
+        places = np.arange(len(text) + 1)
+        # Of the windows whose first bytes reach a place, the earliest ends soonest after it.
+        start = np.append(starts, len(text) + 1)[np.searchsorted(starts, places - reach)]
+        used = np.flatnonzero(start + block <= places)
+        moves = start[used] + reach - used
+        self.mask = mask = (1 << (2 * len(used)).bit_length()) - 1
+        self.shifts = shifts = bytearray([min(reach - block + 1, 255)]) * (mask + 1)
+        for some in range(0, len(used), AT_ONCE):
+            for end, move in zip(used[some:some + AT_ONCE].tolist(), moves[some:some + AT_ONCE].tolist()):
+                slot = hash(text[end - block:end]) & mask
+                if move < shifts[slot]:
+                    shifts[slot] = move
+        self.first: dict[int, int] = {}
+        self.following = np.full(len(starts), -1, "i4")
+        for i, start in enumerate(starts):
+            key = hash(text[start:start + reach])
+            self.following[i] = self.first.get(key, -1)
+            self.first[key] = i
+
+    def search(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """Start, number of words and item of each occurrence in ``text``."""
+        reach, block, shifts, mask = self.reach, self.block, self.shifts, self.mask
+        end, size = reach, len(text)
         while end <= size:
-            shift = shift_of(text[end - block:end], furthest)
+            shift = shifts[hash(text[end - block:end]) & mask]
             if shift:
                 end += shift
                 continue
             start = end - reach
-            for window in self.windows.get(text[start:end], ()):
+            i = self.first.get(hash(text[start:end]), -1)
+            while i >= 0:
+                window = self.text[self.starts[i]:self.ends[i]]
                 if text.startswith(window, start):
-                    yield start, window
+                    yield start, window.count(b" ") - 1, self.items[i]
+                i = self.following[i]
             end += 1
 
 
@@ -76,27 +92,32 @@ class Matcher:
     """All windows of a list of (item id, text)."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        self.items = defaultdict(set)
-        for item, text in items:
-            words = words_of(text)
-            for i in range(max(1, len(words) - WINDOW + 1) if words else 0):
-                self.items[b" %s " % b" ".join(words[i:i + WINDOW])].add(item)
-        by_length = defaultdict(list)
-        for window in self.items:
-            by_length[len(window).bit_length()].append(window)
-        self.tables = [_Table(windows) for windows in by_length.values()]
+        self.ids = [item for item, _ in items]
+        texts, windows, place = [], [], 0
+        for i, (_, text) in enumerate(items):
+            if words := words_of(text):
+                texts.append(b" %s " % b" ".join(words))
+                blanks = place + np.flatnonzero(np.frombuffer(texts[-1], "u1") == 32)
+                width = min(WINDOW, len(words))
+                windows.append(np.stack([blanks[:-width], blanks[width:] + 1, np.full(len(blanks) - width, i)]))
+                place += len(texts[-1])
+        self.tables = []
+        if windows:
+            text, found = b"".join(texts), np.concatenate(windows, axis=1)
+            sizes = np.frexp(found[1] - found[0])[1]
+            self.tables = [_Table(text, *found[:, sizes == size]) for size in np.unique(sizes)]
 
     def find(self, words: list[bytes], hit: np.ndarray, items: set) -> None:
         """Mark the words inside occurrences in ``hit`` and add the items found."""
         text = b" %s " % b" ".join(words)
         blanks = None
         for table in self.tables:
-            for start, window in table.search(text):
+            for start, n_words, item in table.search(text):
                 if blanks is None:
                     blanks = np.flatnonzero(np.frombuffer(text, "u1") == 32)
                 first = int(np.searchsorted(blanks, start))
-                hit[first:first + window.count(b" ") - 1] = True
-                items |= self.items[window]
+                hit[first:first + n_words] = True
+                items.add(self.ids[item])
 
 
 @lru_cache(maxsize=1)

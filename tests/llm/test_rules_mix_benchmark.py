@@ -60,6 +60,17 @@ def test_passages_of_test_items(spark, docs, texts):
     assert decontaminate.clean(docs, tests).count() == sum(n for row, n in wanted.items() if not row[2])
 
 
+def test_many_items_are_searched_in_blocks(spark, monkeypatch):
+    items = [(f"i{n}", " ".join(f"w{n * k % 97}" for k in range(1, 15))) for n in range(1, 60)]
+    texts = [(n, f"before {text} after {items[n // 2][1]}") for n, (_, text) in enumerate(items)] + [(99, "w1 w2 w3"), (98, None)]
+    docs, tests = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
+    found = lambda: sorted(map(str, docs.select("doc_id", decontaminate.passages(tests).alias("f")).collect()))
+    whole = found()
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 500)
+    assert len(decontaminate._blocks(tests)) > 3 and found() == whole
+    assert sum("items=[]" in row for row in whole) == 2
+
+
 def test_mix_meets_capped_targets(docs, texts):
     rows = mixing.repetitions(docs).collect()
     assert len(rows) == len(texts)
