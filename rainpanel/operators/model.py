@@ -156,7 +156,7 @@ def exact_median(values: DataFrame, col: str) -> DataFrame:
     """Exact median of ``col`` (mean of the two middle values when the count is
     even), found by position in a range-partitioned sort, not in one task."""
     n = values.agg(F.count(F.lit(1))).scalar()
-    ranked = with_position(values.select(col), [F.asc(col)], "_pos")
+    ranked = with_position(values.select(col), [F.asc(col)], "_pos", type_name="long")
     lo = F.floor((n + 1) / 2)
     hi = F.floor(n / 2) + 1
     middle = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))

@@ -17,8 +17,11 @@ from rainpanel.session import cut_lineage
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
+                  partitions: int | None = None, type_name: str = "int") -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
+
+    Tables that may pass two billion rows need positions of type ``long``.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
@@ -38,7 +41,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
         ),
     ).select("_part", "_offset")
     numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast(type_name)).drop(
         "_part", "_local", "_offset"
     )
 

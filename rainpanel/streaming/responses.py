@@ -1,8 +1,9 @@
 """Stream raw weather-service answers into the quarantine and the staged daily table.
 
-Quarantine: each micro-batch writes the rejected fetches not already set
-aside by an earlier batch into its own ``batch_id=<n>`` folder, replacing
-that folder on a replay, so a fetch landed twice appears once.
+Quarantine: each micro-batch writes its rejected fetches into its own
+``batch_id=<n>`` folder, replacing that folder on a replay.  A fetch that landed
+twice is reduced to one when the quarantine is read, so a batch costs the same
+however much was set aside before it.
 
 Staged days: every day of a valid fetch is merged into a candidates table
 keyed by (location, day) with version (fetched_at, response_id, position);
@@ -18,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainpanel.operators import weather
 from rainpanel.operators.merge import upsert_latest
-from rainpanel.session import path_exists
 from rainpanel.schemas import WEATHER_RESPONSES
 from rainpanel.sources.published import read_months
 
@@ -38,12 +38,7 @@ def responses_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def quarantine_batch(batch: DataFrame, batch_id: int, tables: ResponseTables) -> None:
-    spark = batch.sparkSession
-    rejected = weather.rejected_fetches(batch)
-    if path_exists(spark, tables.quarantine):
-        earlier = spark.read.parquet(tables.quarantine).where(F.col("batch_id") < batch_id)
-        rejected = rejected.join(earlier.select("response_id"), "response_id", "left_anti")
-    rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
+    weather.rejected_fetches(batch).write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
 
 
 def stage_days_batch(batch: DataFrame, tables: ResponseTables) -> None:
@@ -65,7 +60,9 @@ def start_responses_stream(spark: SparkSession, source_dir: str, tables: Respons
 
 
 def quarantined(spark: SparkSession, tables: ResponseTables) -> DataFrame:
-    return spark.read.parquet(tables.quarantine).select("response_id", "location_id", "status", "reason")
+    """Every fetch set aside so far, once, with its reason."""
+    found = spark.read.parquet(tables.quarantine).select("response_id", "location_id", "status", "reason")
+    return found.dropDuplicates(["response_id"])
 
 
 def staged_daily(spark: SparkSession, tables: ResponseTables) -> DataFrame:

@@ -104,14 +104,11 @@ def test_constant_rain_has_no_day_above_its_mean(spark):
     assert [(r.location_id, r.n_days) for r in got] == [(2, 1)]
 
 
-def test_latest_status_is_global(spark):
+def test_latest_status_of_each_location_lags_the_newest_day(spark):
     rows = [(1, D(2017, 1, 1), 1.0, "Neutral", 0.0), (1, D(2017, 1, 2), 1.0, None, None),
             (2, D(2017, 1, 1), 1.0, "Neutral", 0.0)]
     from rainpanel.plans.panel import latest_per_location
-    panel = _panel(spark, rows)
-    newest = panel.agg({"obs_date": "max"}).first()[0]
-    assert [r.location_id for r in panel.where(panel.obs_date == newest).collect()] == [1]
-    lag = {r.location_id: (r.last_date, r.days_behind) for r in latest_per_location(panel).collect()}
+    lag = {r.location_id: (r.last_date, r.days_behind) for r in latest_per_location(_panel(spark, rows)).collect()}
     assert lag == {1: (D(2017, 1, 2), 0), 2: (D(2017, 1, 1), 1)}
 
 

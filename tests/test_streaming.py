@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from rainpanel.operators import weather
 from rainpanel.operators.enrich import enrich
 from rainpanel.operators.incremental import PanelTables
 from rainpanel.operators.versions import latest_versions
 from rainpanel.schemas import CLIMATE_INDEX, DAILY_READINGS
 from rainpanel.sources.published import read_months
 from rainpanel.streaming import readings as readings_stream
+from rainpanel.streaming import responses
 from tests.conftest import rows_of
 
 T0 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -173,3 +175,14 @@ def test_a_stop_around_publishing_loses_no_row(spark, scratch, monkeypatch):
     upsert_latest(second, path)
     assert rows_of(read_months(spark, path).select(*first.columns)) == expected
     assert len(published.replaced(spark, path)) == 2  # what the first stop left, and the months before it
+
+
+def test_fetches_rejected_again_are_quarantined_once(spark, sf001, scratch):
+    answers = spark.read.parquet(f"{sf001}/weather_responses.parquet")
+    tables = responses.ResponseTables(scratch)
+    half = answers.where("response_id % 2 = 0")
+    for batch_id, batch in enumerate([half, answers, half]):
+        responses.quarantine_batch(batch, batch_id, tables)
+    responses.quarantine_batch(half, 2, tables)
+    expected = weather.rejected_fetches(answers).select("response_id", "location_id", "status", "reason")
+    assert rows_of(responses.quarantined(spark, tables)) == rows_of(expected)
