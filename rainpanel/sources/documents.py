@@ -7,6 +7,10 @@ landing again replaces only the folders of the locations landed.
 by the data (as the weather service's files are named ``wx_<city>.json``); a
 DataFrame writer cannot name files, so each task writes its own documents
 through ``pyarrow.fs``, and a retried task rewrites the same paths.
+
+``write_named_documents`` lists what it wrote in a manifest.  Documents are
+best read by it: tasks open the listed files directly, while a scan of the
+root folder first has the driver list a folder for every document.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ DOCUMENT_SCHEMA = T.StructType([
 
 MANIFEST_SCHEMA = "folder string, name string, path string, n_bytes long"
 
+# Documents that a reading task holds before it hands them on.
+HELD_DOCUMENTS = 500
+
 
 # Microsecond timestamps with their offset, so a landed instant reads back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -56,6 +63,11 @@ def land_documents(docs: DataFrame, root: str, key: str = "location_id",
          .partitionBy(key).text(root))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly over all tasks: each row costs a file, however few bytes it has."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified path, for use in tasks, and the path inside it."""
     if uri.startswith("file:"):
@@ -113,17 +125,45 @@ def read_documents(spark: SparkSession, root: str, schema: T.StructType = DOCUME
     return docs.withColumn("_file_name", decoded)
 
 
-def check_complete(read: DataFrame, manifest: DataFrame, folder_col: str) -> None:
-    """Raise when a document listed in ``manifest`` is absent from ``read``.
+def check_complete(manifest: DataFrame, root: str) -> None:
+    """Raise when a document listed in ``manifest`` is absent; tasks look the files up."""
+    uri = qualified(manifest.sparkSession, root)
+
+    def absent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, _ = file_system(uri)
+        for pdf in batches:
+            found = filesystem.get_file_info(pdf["path"].tolist())
+            yield pdf[[info.type != fs.FileType.File for info in found]]
 
-    An anti join on (folder, name), so the listing is checked on the executors.
+    lost = _spread(manifest.select("path")).mapInPandas(absent, "path string")
+    n, first = lost.agg(F.count("path"), F.min("path")).first()
+    if n:
+        raise FileNotFoundError(f"{n} listed documents are missing, the first is {first}")
+
+
+def read_listed_documents(manifest: DataFrame, root: str, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
+    """Read every document listed in ``manifest`` with a fixed schema: ``_folder``, ``_file_name``
+    and the fields of ``schema``.
+
+    A missing, truncated, empty or non-JSON file fails the read.
     """
-    present = read.select(F.col(folder_col).cast("string").alias("folder"),
-                          F.col("_file_name").alias("name"))
-    missing = manifest.select("folder", "name").join(present, ["folder", "name"], "left_anti")
-    lost = missing.limit(5).collect()
-    if lost:
-        raise FileNotFoundError(f"listed documents are missing: {[tuple(r) for r in lost]}")
+    uri = qualified(manifest.sparkSession, root)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, _ = file_system(uri)
+        for pdf in (batch[i:i + HELD_DOCUMENTS] for batch in batches for i in range(0, len(batch), HELD_DOCUMENTS)):
+            bodies = []
+            for path in pdf["path"]:
+                with filesystem.open_input_stream(path) as f:
+                    bodies.append(f.read().decode("utf-8"))
+            yield pd.DataFrame({"_folder": pdf["folder"], "_file_name": pdf["name"], "_body": bodies})
+
+    texts = _spread(manifest.select("folder", "name", "path")).mapInPandas(
+        read, "_folder string, _file_name string, _body string")
+    parsed = F.from_json("_body", schema, {"mode": "FAILFAST", "timestampFormat": TIMESTAMP_FORMAT})
+    empty = F.raise_error(F.concat(F.lit("no document in "), "_folder", F.lit("/"), "_file_name"))
+    return texts.select("_folder", "_file_name", F.coalesce(parsed, empty).alias("_doc")).select(
+        "_folder", "_file_name", "_doc.*")
 
 
 def weather_document_summary(spark: SparkSession, root: str, folder_col: str = "response_id",
@@ -133,13 +173,15 @@ def weather_document_summary(spark: SparkSession, root: str, folder_col: str = "
     One row per document: the folder id; ``city`` = the file name without the
     leading ``wx_`` and trailing ``.json``, otherwise as written (case, blanks
     and accents kept); coordinates; and the length of each daily array (null
-    where the array is null).  With a ``manifest`` a listed document that is
-    missing fails the read, as a malformed one always does.
+    where the array is null).  With a ``manifest`` the documents that it lists
+    are read, and a missing one fails the read, as a malformed one always does.
     """
-    schema = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(folder_col, T.LongType())])
-    docs = read_documents(spark, root, schema)
-    if manifest is not None:
-        check_complete(docs, manifest, folder_col)
+    if manifest is None:
+        schema = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(folder_col, T.LongType())])
+        docs = read_documents(spark, root, schema)
+    else:
+        check_complete(manifest, root)
+        docs = read_listed_documents(manifest, root).withColumn(folder_col, F.col("_folder").cast("long"))
     city = city_from_file_name("_file_name")
 
     def length(name: str):

@@ -11,7 +11,8 @@ from pyspark.sql import Row
 
 from rainpanel.operators.combine import union_all
 from rainpanel.schemas import STAGED_DAILY
-from rainpanel.sources.documents import DOCUMENT_SCHEMA, land_documents, read_documents
+from rainpanel.sources.documents import (
+    DOCUMENT_SCHEMA, land_documents, read_documents, weather_document_summary, write_named_documents)
 from rainpanel.sources.index_text import parse_index_lines
 from rainpanel.sources.staged_csv import read_staged_csv, write_staged_csv
 from rainpanel.sources.tables import read_table, read_table_from
@@ -43,6 +44,24 @@ def test_truncated_document_fails_the_read(spark, scratch):
         read_documents(spark, scratch).collect()
 
 
+def test_listed_documents_are_read_by_their_manifest(spark, scratch):
+    # made-up weather documents for the test
+    days = "struct<time:array<string>,precipitation_sum:array<double>,temperature_2m_max:array<double>,temperature_2m_min:array<double>>"
+    docs = spark.createDataFrame(
+        [(1, "wx_ villa ñu+1.json", 1.5, -80.0, (["2017-01-30"], [None], [31.0], None)), (2, "wx_B.json", None, 2.0, ([], [], [], []))],
+        f"response_id long, file_name string, latitude double, longitude double, daily {days}")
+    manifest = write_named_documents(docs, scratch, "response_id", "file_name", ["latitude", "longitude", "daily"])
+    _doc(scratch, "response_id=3", "wx_unlisted.json", "{}")
+    found = weather_document_summary(spark, scratch, "response_id", manifest)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, " villa ñu+1", 1.5, -80.0, 1, 1, 1, None), (2, "B", None, 2.0, 0, 0, 0, 0)]
+    whole = open(f"{scratch}/response_id=2/wx_B.json", encoding="utf-8").read()
+    for broken in (whole[:-3], "", "no JSON"):  # deliberately damaged
+        _doc(scratch, "response_id=2", "wx_B.json", broken)
+        with pytest.raises(Exception, match="Malformed records|no document in"):
+            weather_document_summary(spark, scratch, "response_id", manifest).collect()
+
+
 def test_land_documents_replaces_only_landed_locations(spark, scratch):
     first = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], "location_id long, tag string, x double")
     land_documents(first, scratch)
