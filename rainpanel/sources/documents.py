@@ -1,12 +1,12 @@
 """Raw JSON weather documents: land them and read them back.
 
 Two layouts are supported.  ``land_documents`` keeps one document per
-location with Spark's partitioned writer and dynamic partition overwrite, so
-landing again replaces only the folders of the locations landed.
+location, so landing again replaces only those of the locations landed.
 ``write_named_documents`` writes each document to a file whose name is chosen
-by the data (as the weather service's files are named ``wx_<city>.json``); a
-DataFrame writer cannot name files, so each task writes its own documents
-through ``pyarrow.fs``, and a retried task rewrites the same paths.
+by the data (as the weather service's files are named ``wx_<city>.json``).
+Either way each task writes its own documents through ``pyarrow.fs``, and a
+retried task rewrites the same paths: a DataFrame writer can neither name
+files nor make hundreds of thousands of small ones in reasonable time.
 
 ``write_named_documents`` lists what it wrote in a manifest.  Documents are
 best read by it: tasks open the listed files directly, while a scan of the
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from rainpanel.functions import city_from_file_name
 from rainpanel.schemas import DAILY_ARRAYS
-from rainpanel.session import qualified
+from rainpanel.session import make_folder, qualified
 
 # Fields a weather document is read with; other fields are kept in the file
 # but not parsed.
@@ -37,6 +37,9 @@ DOCUMENT_SCHEMA = T.StructType([
 
 MANIFEST_SCHEMA = "folder string, name string, path string, n_bytes long"
 
+# File that holds the landed document of a key, inside the folder of that key.
+LANDED_NAME = "document.json"
+
 # Documents that a reading task holds before it hands them on.
 HELD_DOCUMENTS = 500
 
@@ -57,10 +60,20 @@ def land_documents(docs: DataFrame, root: str, key: str = "location_id",
     """Write one JSON document per ``key`` value under ``root/<key>=<value>/``,
     replacing the previous document of every key written, leaving the others."""
     body_columns = body_columns or [c for c in docs.columns if c != key]
-    text = docs.select(key, document_json(body_columns).alias("value"))
-    (text.repartition(key).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(key).text(root))
+    text = docs.select(partition_value(key).alias(key), F.lit(LANDED_NAME).alias("_name"),
+                       document_json(body_columns).alias("_body"))
+    make_folder(docs.sparkSession, root)
+    uri = qualified(docs.sparkSession, root)
+    written = _spread(text).mapInPandas(_writer(uri, key, "_name", "_body"), MANIFEST_SCHEMA)
+    written.write.format("noop").mode("overwrite").save()
+
+
+def partition_value(column: str):
+    """``column`` as Spark writes it into the name of a partition folder."""
+    text = F.col(column).cast("string")
+    for c in "%\"#'*/:=?\\{[]^":
+        text = F.replace(text, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    return F.when(text != "", text).otherwise("__HIVE_DEFAULT_PARTITION__")
 
 
 def _spread(rows: DataFrame) -> DataFrame:

@@ -62,6 +62,16 @@ def test_listed_documents_are_read_by_their_manifest(spark, scratch):
             weather_document_summary(spark, scratch, "response_id", manifest).collect()
 
 
+def test_a_location_has_one_landed_file_under_a_fixed_name(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "location_id long, tag string")
+    land_documents(rows, scratch)
+    land_documents(rows, scratch)
+    folders = {f: os.listdir(f"{scratch}/{f}") for f in os.listdir(scratch)}
+    assert folders == {f"location_id={v}": ["document.json"] for v in ("1", "__HIVE_DEFAULT_PARTITION__")}
+    land_documents(rows.limit(0), f"{scratch}/none")
+    assert read_documents(spark, f"{scratch}/none").count() == 0
+
+
 def test_land_documents_replaces_only_landed_locations(spark, scratch):
     first = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], "location_id long, tag string, x double")
     land_documents(first, scratch)
