@@ -56,7 +56,7 @@ def apply_readings(batch: DataFrame, tables: PanelTables, index: DataFrame | Non
         return months
     days = read_months(spark, tables.current, months).drop(PARTITION)
     enriched = enrich_current(days, index).withColumn(PARTITION, month_start("obs_date"))
-    replace_months(spark, enriched, tables.enriched, months)
+    replace_months(spark, enriched, tables.enriched, months, in_place=True)
     if partials:
         fresh = read_months(spark, tables.enriched, months)
         for name, build in partials.items():

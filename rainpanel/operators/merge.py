@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rainpanel.functions import month_start
 from rainpanel.operators.versions import DAY_KEY, latest_versions
-from rainpanel.sources.published import PARTITION, read_months, replace_months
+from rainpanel.sources.published import PARTITION, deal_by_month, read_months, replace_months
 
 
 def touched_months(rows: DataFrame) -> list:
@@ -26,7 +26,7 @@ def touched_months(rows: DataFrame) -> list:
 def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
                   key: tuple[str, ...] = DAY_KEY) -> list:
     """Merge ``batch`` into the current table at ``path``; returns every month
-    the batch touches.
+    the batch touches.  ``key`` must hold the columns of ``DAY_KEY``.
 
     New keys are inserted; a stored row is replaced only by a strictly newer
     version (equal versions are copies).  Incoming versions are first compared
@@ -53,9 +53,10 @@ def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
     if not changed:
         return months
     in_changed = F.col(PARTITION).isin(changed)
-    merged = latest_versions(
-        current.where(in_changed).select(*incoming.columns).unionByName(incoming.where(in_changed)),
-        key, version_col)
+    both = current.where(in_changed).select(*incoming.columns).unionByName(incoming.where(in_changed))
+    # A day has one month, so months in the key change no group, and the rows need to move only once:
+    # dealt as the table stores them, the versions of a key are together.
+    merged = latest_versions(deal_by_month(both), (PARTITION, *key), version_col)
     # Every incoming key of a changed month survives the merge, so no month ends up empty.
-    replace_months(spark, merged, path)
+    replace_months(spark, merged, path, in_place=True)
     return months

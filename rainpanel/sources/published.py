@@ -70,20 +70,30 @@ def new_folder() -> str:
     return f"written={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
 
+def _order(rows: DataFrame) -> list[str]:
+    return [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
+
+
+def deal_by_month(rows: DataFrame) -> DataFrame:
+    """``rows`` range-partitioned as a table of months stores them."""
+    return rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_order(rows))
+
+
 def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list | None = None,
-                   small: bool = False, facts: dict | None = None) -> None:
+                   small: bool = False, in_place: bool = False, facts: dict | None = None) -> None:
     """Put ``rows`` (with ``month_start``) in place of the months that they cover.
 
     Months listed in ``months`` without any row are emptied; all others stay as they are.  Rows
     are range-partitioned on (month, location, day), so that a large month is split over several
-    sorted files; ``small`` tables take one file a month.  ``facts`` are kept with the table.
+    sorted files; ``small`` tables take one file a month.  Rows that are dealt like that already,
+    as those read from such a table are, can be written ``in_place``, without a shuffle.
+    ``facts`` are kept with the table.
     """
     if small:
         laid_out = rows.repartition(PARTITION)
     else:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        order = [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
-        laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        order = _order(rows)
+        laid_out = (rows if in_place else deal_by_month(rows)).sortWithinPartitions(*order)
     folder = new_folder()
     laid_out.write.partitionBy(PARTITION).parquet(f"{path}/{folder}")
 

@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rainpanel.functions import month_start
 from rainpanel.operators.merge import upsert_latest
+from rainpanel.operators.versions import DAY_KEY, latest_versions
 from rainpanel.plans import quality, storage
 from rainpanel.sources import layouts
-from rainpanel.sources.published import read_months
+from rainpanel.sources.published import PARTITION, deal_by_month, read_months
 from tests.conftest import assert_same_rows, rows_of
 
 
@@ -79,3 +81,12 @@ def test_period_mean_same_on_both_layouts(spark, sf001, scratch):
     a = reports.period_mean(full, "2023-01-01", "2023-03-31").first()[0]
     b = reports.period_mean(optimized, "2023-01-01", "2023-03-31").first()[0]
     assert a == b
+
+
+def test_a_merge_moves_stored_rows_once(spark):
+    rows = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 2), 1), (1, dt.date(2020, 1, 2), 2), (2, dt.date(2020, 2, 1), 1)],
+        "location_id long, obs_date date, ingested_at int").withColumn(PARTITION, month_start("obs_date"))
+    merged = latest_versions(deal_by_month(rows), (PARTITION, *DAY_KEY))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.location_id, r.ingested_at) for r in merged.collect()) == [(1, 2), (2, 1)]
