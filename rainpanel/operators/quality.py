@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from rainpanel.functions import file_name_for_city, month_start, season_of_month
 from rainpanel.operators.versions import latest_versions
+from rainpanel.session import tasks_for
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -42,10 +43,13 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def revision_counts(log: DataFrame) -> DataFrame:
     """Per location: distinct days, distinct versions, revised days, exact repeats.
 
-    Three aggregates from fine to coarse keys, each with a map-side partial
-    step, so a location landed millions of times is spread over many tasks.
+    Rows are dealt by location and day, to more tasks the more there are: a location landed
+    millions of times is spread over many of them, and no task groups more as the log grows.
+    Versions, then days, are counted where they are; only counts per location move again.
     """
-    versions = log.groupBy("location_id", "obs_date", "ingested_at").agg(
+    narrow = log.select("location_id", "obs_date", "ingested_at")
+    dealt = narrow.repartition(tasks_for(log.count()), "location_id", "obs_date")
+    versions = dealt.groupBy("location_id", "obs_date", "ingested_at").agg(
         F.count(F.lit(1)).alias("_rows")
     )
     days = versions.groupBy("location_id", "obs_date").agg(

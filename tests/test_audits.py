@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pytest
 
+from rainpanel import session
 from rainpanel.functions import SEASON_LABELS
 from rainpanel.operators import backfill, cross_validation, monthly, quality
 from rainpanel.plans import climate, fetch, model, storage
@@ -124,3 +125,11 @@ def test_cross_validation_matches_a_fit_for_each_year(spark, sf001):
         assert [r[:3] for r in found] == [r[:3] for r in expected]
         for got, wanted in zip(found, expected):
             assert got[3:] == (pytest.approx(wanted[3:], rel=1e-6) if wanted[1] else wanted[3:])
+
+
+def test_a_longer_log_is_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    rows = [(1, dt.date(2020, 1, 1) + dt.timedelta(days=i % 200), T0 + dt.timedelta(hours=i // 400)) for i in range(600)]
+    counts = quality.revision_counts(spark.createDataFrame(rows, "location_id long, obs_date date, ingested_at timestamp"))
+    assert ", 60), REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [(1, 200, 400, 200, 200)]
