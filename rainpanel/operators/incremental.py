@@ -23,7 +23,7 @@ from rainpanel.functions import exact, month_start, round2
 from rainpanel.operators.enrich import enrich_current
 from rainpanel.operators.merge import upsert_latest
 from rainpanel.schemas import ENRICHED_COLUMNS
-from rainpanel.sources.published import PARTITION, read_months, replace_months
+from rainpanel.sources.published import PARTITION, deal_by_month, read_months, replace_months
 
 MonthlyPartial = Callable[[DataFrame], DataFrame]
 
@@ -54,7 +54,9 @@ def apply_readings(batch: DataFrame, tables: PanelTables, index: DataFrame | Non
     months = upsert_latest(batch, tables.current)
     if not months or index is None:
         return months
-    days = read_months(spark, tables.current, months).drop(PARTITION)
+    days = read_months(spark, tables.current, months)
+    # A few megabytes of stored days can be millions of rows, so files are no measure for tasks that sort.
+    days = deal_by_month(days, days.count()).drop(PARTITION)
     enriched = enrich_current(days, index).withColumn(PARTITION, month_start("obs_date"))
     replace_months(spark, enriched, tables.enriched, months, in_place=True)
     if partials:

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from rainpanel.functions import month_start
 from rainpanel.operators.versions import DAY_KEY, latest_versions
+from rainpanel.session import tasks_for
 from rainpanel.sources.published import PARTITION, deal_by_month, read_months, replace_months
 
 
 def touched_months(rows: DataFrame) -> list:
     """Distinct ``month_start`` values of a batch: at most one per calendar month."""
-    return [r[0] for r in rows.select(PARTITION).distinct().collect()]
+    return list(rows_by_month(rows))
+
+
+def rows_by_month(rows: DataFrame) -> dict:
+    """Number of rows of each ``month_start`` value."""
+    return {r[0]: r[1] for r in rows.groupBy(PARTITION).agg(F.count(F.lit(1))).collect()}
 
 
 def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
@@ -35,28 +41,30 @@ def upsert_latest(batch: DataFrame, path: str, version_col: str = "ingested_at",
     the same batch writes nothing.  Callers still get all touched months, so
     tables derived from the current one are refreshed for each of them even
     when this batch replays one whose merge had already landed before a crash.
+
+    Tasks get a bounded number of rows each, whatever the size of the batch and of the table.
     """
     spark = batch.sparkSession
     batch = batch.withColumn(PARTITION, month_start("obs_date"))
-    months = touched_months(batch)
+    landed = rows_by_month(batch)
+    months, n_rows = list(landed), sum(landed.values())
     if not months:
         return months
-    incoming = latest_versions(batch, key, version_col)
-    current = read_months(spark, path, months)
-    if current is None:
-        replace_months(spark, incoming, path)
-        return months
-    stored = current.select(*key, F.col(version_col).alias("_stored"))
-    newer = incoming.select(*key, version_col, PARTITION).join(stored, list(key), "left").where(
-        F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored")))
-    changed = touched_months(newer)
-    if not changed:
-        return months
-    in_changed = F.col(PARTITION).isin(changed)
-    both = current.where(in_changed).select(*incoming.columns).unionByName(incoming.where(in_changed))
+    both, current = batch, read_months(spark, path, months)
+    if current is not None:
+        n_rows += current.count()
+        by_key = lambda rows: rows.repartition(tasks_for(n_rows), *key)
+        stored = by_key(current.select(*key, F.col(version_col).alias("_stored")))
+        newer = by_key(batch.select(*key, version_col, PARTITION)).join(stored, list(key), "left").where(
+            F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored")))
+        changed = touched_months(newer)
+        if not changed:
+            return months
+        in_changed = F.col(PARTITION).isin(changed)
+        both = current.where(in_changed).select(*batch.columns).unionByName(batch.where(in_changed))
     # A day has one month, so months in the key change no group, and the rows need to move only once:
     # dealt as the table stores them, the versions of a key are together.
-    merged = latest_versions(deal_by_month(both), (PARTITION, *key), version_col)
+    merged = latest_versions(deal_by_month(both, n_rows), (PARTITION, *key), version_col)
     # Every incoming key of a changed month survives the merge, so no month ends up empty.
     replace_months(spark, merged, path, in_place=True)
     return months

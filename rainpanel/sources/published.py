@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rainpanel.session import tasks_for
+
 PARTITION = "month_start"
 _NOTES = "_published"
 
@@ -74,9 +76,11 @@ def _order(rows: DataFrame) -> list[str]:
     return [PARTITION] + [c for c in ("location_id", "obs_date") if c in rows.columns]
 
 
-def deal_by_month(rows: DataFrame) -> DataFrame:
-    """``rows`` range-partitioned as a table of months stores them."""
-    return rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_order(rows))
+def deal_by_month(rows: DataFrame, n_rows: int = 0) -> DataFrame:
+    """``rows`` range-partitioned as a table of months stores them; with their number given, into
+    more parts the more they are."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(max(usual, tasks_for(n_rows)), *_order(rows))
 
 
 def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list | None = None,
@@ -85,8 +89,8 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: list
 
     Months listed in ``months`` without any row are emptied; all others stay as they are.  Rows
     are range-partitioned on (month, location, day), so that a large month is split over several
-    sorted files; ``small`` tables take one file a month.  Rows that are dealt like that already,
-    as those read from such a table are, can be written ``in_place``, without a shuffle.
+    sorted files; ``small`` tables take one file a month.  Rows that ``deal_by_month`` has dealt
+    already can be written ``in_place``, without a shuffle.
     ``facts`` are kept with the table.
     """
     if small:

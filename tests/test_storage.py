@@ -7,10 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rainpanel import session
 from rainpanel.functions import month_start
+from rainpanel.operators.incremental import PanelTables, apply_readings
 from rainpanel.operators.merge import upsert_latest
 from rainpanel.operators.versions import DAY_KEY, latest_versions
 from rainpanel.plans import quality, storage
+from rainpanel.schemas import CLIMATE_INDEX, DAILY_READINGS
 from rainpanel.sources import layouts
 from rainpanel.sources.published import PARTITION, deal_by_month, read_months
 from tests.conftest import assert_same_rows, rows_of
@@ -90,3 +93,17 @@ def test_a_merge_moves_stored_rows_once(spark):
     merged = latest_versions(deal_by_month(rows), (PARTITION, *DAY_KEY))
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r.location_id, r.ingested_at) for r in merged.collect()) == [(1, 2), (2, 1)]
+
+
+def test_a_larger_merge_is_shared_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    landed = dt.datetime(2020, 2, 1)
+    rows = [(i, dt.date(2020, 1, 1 + i % 28), 1.0, 2.0, 1.0, "a", 0.0, 0.0, landed) for i in range(1000)]
+    batch = spark.createDataFrame(rows, DAILY_READINGS)
+    index = spark.createDataFrame([("DJF", 2020, 27.0, 0.6)], CLIMATE_INDEX)
+    tables = PanelTables(scratch)
+    apply_readings(batch, tables, index)
+    for path in (tables.current, tables.enriched):
+        stored = read_months(spark, path)
+        assert stored.count() == 1000
+        assert len(stored.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
