@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainpanel.functions import month_start
+from rainpanel.session import make_file, qualified
+from rainpanel.sources.documents import file_system
 
 ENRICHED_SCHEMA = T.StructType([
     T.StructField("obs_date", T.DateType()),
@@ -34,6 +38,9 @@ ENRICHED_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()),
 ])
 
+# File that holds the days of a location, inside the folder of that location.
+DAYS_NAME = "days.parquet"
+
 OPTIMIZED_COLUMNS = [
     "obs_date", "location_id", "city", "precip_mm", "temp_max", "temp_min",
     "latitude", "longitude", "phase", "anomaly", "month_start",
@@ -43,11 +50,29 @@ OPTIMIZED_COLUMNS = [
 def write_by_location(enriched: DataFrame, root: str) -> None:
     """Write the panel partitioned by location, replacing the whole dataset.
 
-    Rows are first shuffled by location so every location folder gets one
-    file instead of one per task.
+    Every location folder gets one file, which the task that holds the location's days writes
+    itself: with a folder per location, what a DataFrame writer does for each new file costs far
+    more than its rows.  ``_SUCCESS`` appears once all locations are written.
     """
-    (enriched.repartition("location_id").write.mode("overwrite")
-     .partitionBy("location_id").parquet(root))
+    spark = enriched.sparkSession
+    # Without rows this only removes the previous dataset.
+    (enriched.limit(0).write.mode("overwrite").partitionBy("location_id")
+     .option("partitionOverwriteMode", "static")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(root))
+    written = enriched.groupBy("location_id").applyInArrow(_location_writer(qualified(spark, root)), "n_days long")
+    written.write.format("noop").mode("overwrite").save()
+    make_file(spark, f"{root}/_SUCCESS")
+
+
+def _location_writer(uri: str):
+    def write(key: tuple[pa.Scalar, ...], days: pa.Table) -> pa.Table:
+        filesystem, base = file_system(uri)
+        location = key[0].as_py()
+        folder = f"{base}/location_id={'__HIVE_DEFAULT_PARTITION__' if location is None else location}"
+        filesystem.create_dir(folder, recursive=True)
+        pq.write_table(days.drop_columns("location_id"), f"{folder}/{DAYS_NAME}", filesystem=filesystem)
+        return pa.table({"n_days": [days.num_rows]})
+    return write
 
 
 def read_by_location(spark: SparkSession, root: str, location_id: int | None = None) -> DataFrame:

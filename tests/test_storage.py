@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,25 @@ def test_read_by_location_prunes_to_one_folder(spark, sf001, scratch):
     assert layouts.read_by_location(spark, f"{scratch}/enriched", 42).count() == 0
 
 
+def test_panel_by_location_is_replaced_whole_with_one_file_a_location(spark, scratch):
+    def panel(locations):
+        rows = [(dt.date(2020, 1, day), 1.5, None, float("nan"), "a", 0.0, 0.0, 1, 2020, "DJF", None, None, location)
+                for location in locations for day in range(1, 4)]
+        return spark.createDataFrame(rows, layouts.ENRICHED_SCHEMA)
+
+    root = f"{scratch}/panel"
+    layouts.write_by_location(panel([1, 2]), root)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        layouts.write_by_location(panel([2, None]), root)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert {p.name for p in Path(root).glob("location_id=*")} == {"location_id=2", "location_id=__HIVE_DEFAULT_PARTITION__"}
+    assert [p.name for p in Path(root, "location_id=2").iterdir()] == [layouts.DAYS_NAME]
+    assert Path(root, "_SUCCESS").exists()
+    assert rows_of(layouts.read_by_location(spark, root)) == rows_of(panel([2, None]))
+
+
 def test_optimized_table_contents_and_month_pruning(spark, sf001, scratch):
     out = storage.write_optimized_table(spark, sf001, "opt_test", scratch)
     assert_same_rows(out, storage.WRITE_OPTIMIZED_TABLE_SQL, sf001)
